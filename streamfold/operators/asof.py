@@ -105,7 +105,10 @@ def running_sum(
     time_col: str = "arrival",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Running total of ``delta`` per key in ``order``, current row included."""
+    """Running total of ``delta`` per key in ``order``, current row included.
+
+    Buckets of ``time_col`` must follow ``order``: a row in an earlier bucket sorts first.
+    """
     keys = list(keys)
     b = df.withColumn(_BUCKET, time_bucket(time_col, bucket_seconds))
     per_bucket = b.groupBy(*keys, _BUCKET).agg(F.sum(delta).alias("_bucket_sum"))
