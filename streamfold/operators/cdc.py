@@ -34,13 +34,13 @@ def _path(v: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(v, path, kind)
 
 
-def change_events(records: DataFrame) -> DataFrame:
+def change_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse change records into envelope columns; tombstones and unparsable values are dropped.
 
     Columns: topic, partition, offset, timestamp, key, op, lsn, ts_ms, src_schema, src_table,
     payload (variant), row_id.
     """
-    recs = distinct_records(records).where(F.col("value").isNotNull())
+    recs = (distinct_records(records) if dedupe else records).where(F.col("value").isNotNull())
     text = utf8_text("value")
     elems = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
     parsed = recs.select(
