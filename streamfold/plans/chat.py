@@ -432,3 +432,21 @@ def approx_content_length_quantiles(spark: SparkSession, tables_dir: str,
         F.count("*").alias("n"), q.alias("_q")
     ).select("day", "n", F.col("_q")[0].cast("double").alias("p50"),
              F.col("_q")[1].cast("double").alias("p90"), F.col("_q")[2].cast("double").alias("p99"))
+
+
+def moderate_with_lagging_state(spark: SparkSession, tables_dir: str,
+                                replica_lag_seconds: float = 1.0) -> DataFrame:
+    """Moderate as a live filter does when it reads state from asynchronously updated replicas.
+
+    A block or censor action becomes visible to the filter only ``replica_lag_seconds`` after
+    it reaches the log, so messages arriving within that window are still judged by the older
+    state. With a lag of zero this is :func:`moderate_messages`.
+    """
+    recs = _records(spark, tables_dir)
+    lag = F.make_dt_interval(secs=F.lit(replica_lag_seconds))
+    msgs = decode.chat_messages(recs, dedupe=False)
+    blocks = decode.valid_block_actions(decode.block_actions(recs)).withColumn(
+        "arrival", F.col("arrival") + lag)
+    censors = decode.valid_censor_actions(decode.censor_actions(recs)).withColumn(
+        "arrival", F.col("arrival") + lag)
+    return delivered(moderation.moderate(msgs, blocks, censors))
