@@ -39,10 +39,24 @@ def mask_token(token: Column) -> Column:
     return F.repeat(F.lit("*"), F.octet_length(token))
 
 
+def mask_flags(text: Column, flags: Column, any_masked: Column) -> Column:
+    """Mask the tokens of ``text`` whose flag is true and join all tokens with single spaces.
+
+    ``flags`` holds one boolean per token. When ``any_masked`` is false the text is returned
+    untouched, white space included. Arrays are paired element by element, so no lambda refers
+    to a computed column (which Spark would recompute for every element).
+    """
+    masked = F.array_join(
+        F.zip_with(tokens(text), flags, lambda t, f: F.when(f, mask_token(t)).otherwise(t)), " "
+    )
+    return F.when(any_masked, masked).otherwise(text)
+
+
 def mask_positions(text: Column, positions: Column) -> Column:
     """Mask the tokens of ``text`` at the given 0-based positions and join them with spaces.
 
     When ``positions`` is null or empty the text is returned untouched, white space included.
+    ``positions`` must be a plain column (not an expression), as the lambda reads it per token.
     """
     masked = F.array_join(
         F.transform(

@@ -35,6 +35,7 @@ def asof_last(
     out: str,
     time_col: str = "arrival",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    copy_cols: Sequence[str] = (),
 ) -> DataFrame:
     """For every row of ``left``, ``value`` of the last ``right`` row with equal keys before it.
 
@@ -46,7 +47,8 @@ def asof_last(
 
     Both sides are shuffled once, together, by (keys, bucket). The per-bucket summaries and
     the buckets that need a carried-in value are derived from that same shuffle, so neither
-    input is computed twice.
+    input is computed twice. When ``copy_cols`` is given, left rows equal in those columns and
+    in order are stored copies of one row and only one is kept; this uses the same window.
     """
     keys = list(keys)
     order = list(order)
@@ -59,37 +61,34 @@ def asof_last(
     # Within each (key, bucket): the last right value up to each row.
     marked_left = lb.withColumn(_SIDE, F.lit(1)).withColumn(_VALUE, F.lit(None).cast(value_type))
     marked_right = rv.withColumn(_SIDE, F.lit(0))
-    within = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(*order, _SIDE)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ordered = Window.partitionBy(*keys, _BUCKET).orderBy(*order, _SIDE)
+    within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     combined = marked_left.unionByName(marked_right, allowMissingColumns=True)
     scanned = combined.withColumn(_VALUE, F.last(F.col(_VALUE), ignorenulls=True).over(within))
-
-    # What each bucket leaves behind, and the buckets whose left rows saw nothing in-bucket.
-    summary = (
-        scanned.where(F.col(_SIDE) == 0)
-        .groupBy(*keys, _BUCKET)
-        .agg(F.max_by(F.col(_VALUE), F.struct(*order)).alias(_CARRY))
-        .withColumn(_SIDE, F.lit(0))
-    )
-    wanted = (
-        scanned.where((F.col(_SIDE) == 1) & F.col(_VALUE).isNull())
-        .select(*keys, _BUCKET)
-        .distinct()
-        .withColumn(_CARRY, F.lit(None).cast(value_type))
-        .withColumn(_SIDE, F.lit(1))
+    if copy_cols:
+        # Stored copies of one left row have equal order values and sort next to each other.
+        same = F.lit(True)
+        for c in [*copy_cols, _SIDE]:
+            same = same & F.coalesce(F.lag(c).over(ordered) == F.col(c), F.lit(False))
+        scanned = scanned.withColumn("_copy", same)
+
+    # One pass over each (key, bucket): the value it leaves behind, and whether any of its
+    # left rows saw nothing in-bucket and so needs a value carried in from earlier buckets.
+    is_right = F.col(_SIDE) == 0
+    per_bucket = scanned.groupBy(*keys, _BUCKET).agg(
+        F.max_by(F.when(is_right, F.col(_VALUE)), F.when(is_right, F.struct(*order))).alias("_end"),
+        F.max((~is_right & F.col(_VALUE).isNull()).cast("int")).alias("_needs"),
     )
     by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET).rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        summary.unionByName(wanted)
-        .withColumn(_CARRY, F.last(F.col(_CARRY), ignorenulls=True).over(by_bucket))
-        .where(F.col(_SIDE) == 1)
-        .drop(_SIDE)
+        per_bucket.withColumn(_CARRY, F.last(F.col("_end"), ignorenulls=True).over(by_bucket))
+        .where((F.col("_needs") == 1) & F.col(_CARRY).isNotNull())
+        .select(*keys, _BUCKET, _CARRY)
     )
 
-    left_rows = scanned.where(F.col(_SIDE) == 1).drop(_SIDE)
+    left_rows = scanned.where(F.col(_SIDE) == 1)
+    if copy_cols:
+        left_rows = left_rows.where(~F.col("_copy"))
     joined = left_rows.join(carried, [*keys, _BUCKET], "left")
     return joined.withColumn(out, F.coalesce(F.col(_VALUE), F.col(_CARRY))).select(
         *left.columns, _BUCKET, out

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfold.functions.text import mask_positions, token_key, tokens
+from streamfold.functions.text import mask_flags, mask_positions, token_key, tokens
 from streamfold.operators.asof import DEFAULT_BUCKET_SECONDS, asof_last
 from streamfold.operators.state import GLOBAL_OWNER, with_word_key
 from streamfold.sources.records import ARRIVAL_ORDER, arrival_struct
@@ -26,11 +26,13 @@ BROADCAST_INTERVAL_ROWS = 2_000_000
 
 
 def block_asof(messages: DataFrame, valid_blocks: DataFrame,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_copies: bool = True) -> DataFrame:
     """Messages with ``blocked`` and ``block_offset`` judged as of each message's arrival.
 
     The lookup is keyed by (recipient, sender) against (owner, blocked_id), compared exactly.
     The result keeps the ``_bucket`` column of the lookup, on which it is partitioned.
+    Stored copies of one message record are dropped in the same pass unless ``drop_copies``
+    is false.
     """
     acts = valid_blocks.select(
         F.col("owner").alias("recipient"),
@@ -46,6 +48,7 @@ def block_asof(messages: DataFrame, valid_blocks: DataFrame,
         F.struct(F.col("action"), F.col("offset").alias("block_offset")),
         "_last_block",
         bucket_seconds=bucket_seconds,
+        copy_cols=MESSAGE_KEY if drop_copies else (),
     )
     blocked = F.coalesce(F.col("_last_block.action") == "block", F.lit(False))
     return (
@@ -83,12 +86,68 @@ def _arrival_type(df: DataFrame) -> str:
     return "struct<arrival:timestamp,topic:string,partition:int,offset:bigint>"
 
 
+# Dictionaries of up to this many intervals are applied as a literal lookup inside each row,
+# with no explode, join or regrouping of messages.
+INLINE_INTERVAL_ROWS = 5_000
+
+
 def _maybe_broadcast(intervals: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast the interval table when a count proves it small."""
     n = intervals.count()
     return F.broadcast(intervals) if n <= max_rows else intervals
 
 
+def _inline_dictionary(intervals: DataFrame, max_rows: int):
+    """The intervals as a literal map key -> [(lo, hi)], or None when there are too many."""
+    rows = intervals.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    by_key: dict[str, list] = {}
+    for r in rows:
+        by_key.setdefault(r["word_key"], []).append((r["lo"], r["hi"]))
+    t = _arrival_type(intervals)
+    if not by_key:
+        return F.create_map().cast(f"map<string,array<struct<lo:{t},hi:{t}>>>")
+
+    def arrival_lit(v):
+        if v is None:
+            return F.lit(None).cast(t)
+        return F.struct(F.lit(v["arrival"]).cast("timestamp").alias("arrival"), F.lit(v["topic"]).alias("topic"),
+                        F.lit(v["partition"]).cast("int").alias("partition"),
+                        F.lit(v["offset"]).cast("bigint").alias("offset"))
+
+    keys = F.array(*[F.lit(k) for k in by_key])
+    values = F.array(*[
+        F.array(*[F.struct(arrival_lit(lo).alias("lo"), arrival_lit(hi).alias("hi")) for lo, hi in ivs])
+        for ivs in by_key.values()
+    ])
+    return F.map_from_arrays(keys, values)
+
+
+def _censor_inline(messages: DataFrame, lookup, content_col: str) -> DataFrame:
+    at = arrival_struct()
+
+    def hit(k):
+        in_force = lambda iv: (iv["lo"].isNull() | (iv["lo"] < at)) & (iv["hi"].isNull() | (at < iv["hi"]))
+        return F.exists(F.coalesce(F.try_element_at(lookup, k), F.array()), in_force)
+
+    keys = F.transform(tokens(F.col(content_col)), token_key)
+    staged = messages.withColumn("_keys", keys)
+    # Messages sharing no key with the dictionary skip the per-token interval test.
+    candidates = F.arrays_overlap(F.col("_keys"), F.map_keys(lookup))
+    no_hits = F.transform(F.col("_keys"), lambda k: F.lit(False))
+    staged = staged.withColumn(
+        "_hits", F.when(candidates, F.transform(F.col("_keys"), hit)).otherwise(no_hits))
+    masked_keys = F.filter(F.zip_with(F.col("_keys"), F.col("_hits"), lambda k, h: F.when(h, k)),
+                           lambda k: k.isNotNull())
+    n_masked = F.size(F.filter(F.col("_hits"), lambda h: h))
+    out = staged.withColumn("masked_keys", masked_keys).withColumn("n_masked", n_masked)
+    return (
+        out.withColumn("content_masked", mask_flags(F.col(content_col), F.col("_hits"), F.col("n_masked") > 0))
+        .drop("_keys", "_hits")
+    )
+
+
 def censor(
     messages: DataFrame,
     intervals: DataFrame,
@@ -100,8 +159,12 @@ def censor(
 
     ``key_cols`` identify a message uniquely. Adds columns ``content_masked``, ``n_masked``
     (tokens masked) and ``masked_keys`` (entry key of each masked token).
-    Only token positions and keys are exploded, never the message text itself.
+    Only token positions and keys are exploded, never the message text itself. The intervals
+    of one key never overlap, so a token matches at most one of them.
     """
+    lookup = _inline_dictionary(intervals, INLINE_INTERVAL_ROWS)
+    if lookup is not None:
+        return _censor_inline(messages, lookup, content_col)
     ivals = _maybe_broadcast(intervals, max_broadcast_rows)
     exploded = messages.select(
         *key_cols,
@@ -115,7 +178,6 @@ def censor(
         exploded.join(ivals, "word_key", "inner")
         .where(in_force)
         .select(*key_cols, "_pos", "word_key")
-        .dropDuplicates([*key_cols, "_pos"])
     )
     per_message = hits.groupBy(*key_cols).agg(
         F.collect_list("_pos").alias("_positions"),
@@ -140,13 +202,13 @@ def moderate(
     """Judge every message: blocked as of arrival, else masked with the dictionary in force.
 
     Adds: blocked, block_offset, content_after (null when blocked), n_masked, masked_keys.
-    Messages may still hold stored copies of one record; they are removed here, after the
-    shuffle by (recipient, sender) that blocking needs anyway.
+    Messages may still hold stored copies of one record; they are removed in the window that
+    blocking needs anyway, where copies sort next to each other.
     """
     # Keys that include the blocking partitioning (recipient, sender, bucket), so that removing
     # copies, grouping masked tokens and joining them back reuse that one shuffle.
     local_key = ["recipient", "sender", "_bucket", *MESSAGE_KEY]
-    judged = block_asof(messages, valid_blocks, bucket_seconds).distinct()
+    judged = block_asof(messages, valid_blocks, bucket_seconds)
     passed = judged.where(~F.col("blocked"))
     stopped = judged.where(F.col("blocked"))
     masked = censor(passed, dictionary_intervals(valid_censors), local_key,

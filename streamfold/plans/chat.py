@@ -239,8 +239,7 @@ def _block_judged(spark, tables_dir):
     recs = _records(spark, tables_dir)
     msgs = decode.chat_messages(recs, dedupe=False)
     blocks = decode.valid_block_actions(decode.block_actions(recs))
-    judged = moderation.block_asof(msgs, blocks)
-    return judged.distinct()
+    return moderation.block_asof(msgs, blocks)
 
 
 def drop_blocked_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
