@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamfold.session import prepare
+
 TEXT = "text"
 INTEGER = "integer"
 
@@ -66,6 +68,7 @@ def decode_json(
     ``fields`` maps field names (lower case) to :data:`TEXT` or :data:`INTEGER`. Names in
     ``nullable`` give null instead of empty text or 0 when missing or null.
     """
+    prepare(df.sparkSession)
     base = df.columns
     parsed = df.withColumn(_TEXT, text).withColumn(_OBJ, _parse_single(F.col(_TEXT)))
     obj = F.col(f"{_OBJ}.obj")
