@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.functions.json import INTEGER, TEXT, decode_json, rows_where_valid
-from streamfold.sources.records import distinct_records, of_topics, utf8_text
+from streamfold.sources.records import distinct_records, of_topics, spread, utf8_text
 
 MESSAGES = "messages"
 BLOCKED_USERS = "blocked_users"
@@ -55,8 +55,7 @@ def chat_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     event_time. Retries of one message are separate rows.
     """
     recs = of_topics(records, MESSAGES)
-    if dedupe:
-        recs = distinct_records(recs)
+    recs = distinct_records(recs) if dedupe else spread(recs)
     return (
         rows_where_valid(_decoded(recs, MESSAGE_FIELDS))
         .select(

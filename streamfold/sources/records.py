@@ -73,3 +73,15 @@ def text_view(records: DataFrame) -> DataFrame:
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
     )
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over all cores when the input has fewer splits than the session's cores.
+
+    Decoding is CPU-bound; an input of one large file is read as few splits, so without this
+    the decode would run in a few tasks. Inputs with enough splits are left as they are.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
