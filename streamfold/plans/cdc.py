@@ -138,3 +138,25 @@ def shop_orders_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_order",
         "last_order",
     )
+
+
+def load_increment(spark: SparkSession, orders: DataFrame, target: str, mark_path: str,
+                   initial_mark: int = 0) -> int:
+    """Append orders past the stored mark to ``target`` and store the new mark.
+
+    The mark is the largest id loaded so far, kept as a one-row table at ``mark_path``; a run
+    with nothing new leaves both unchanged. Returns the new mark.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        mark = spark.read.parquet(mark_path).first()["mark"]
+    except AnalysisException:
+        mark = initial_mark
+    new_rows = orders.where(F.col("id") > F.lit(mark))
+    new_mark = new_rows.agg(F.max("id")).first()[0]
+    if new_mark is None:
+        return mark
+    new_rows.write.mode("append").parquet(target)
+    spark.createDataFrame([(int(new_mark),)], "mark bigint").write.mode("overwrite").parquet(mark_path)
+    return int(new_mark)

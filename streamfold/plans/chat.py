@@ -449,3 +449,33 @@ def moderate_with_lagging_state(spark: SparkSession, tables_dir: str,
     censors = decode.valid_censor_actions(decode.censor_actions(recs)).withColumn(
         "arrival", F.col("arrival") + lag)
     return delivered(moderation.moderate(msgs, blocks, censors))
+
+
+def moderation_replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose outcome would change if judged by the final state instead of as of arrival.
+
+    Judging by arrival is what the filter does; replaying old messages against today's block
+    lists and dictionary would drop, censor or release some of them. Columns: partition,
+    offset, sender, recipient, outcome_asof, outcome_final.
+    """
+    recs = _records(spark, tables_dir)
+    msgs = decode.chat_messages(recs)
+    blocks = decode.valid_block_actions(decode.block_actions(recs))
+    censors = decode.valid_censor_actions(decode.censor_actions(recs))
+    asof = moderation.outcome_of(moderation.moderate(decode.chat_messages(recs, dedupe=False), blocks, censors))
+    final_pairs = state.block_state(blocks).select(
+        F.col("blocker").alias("recipient"), F.col("blocked").alias("sender"), F.lit(True).alias("_blocked"))
+    final = moderation.censor(
+        msgs.join(final_pairs, ["recipient", "sender"], "left"),
+        moderation.final_dictionary_intervals(state.censor_dictionary(censors)),
+        ["topic", "partition", "offset"],
+    )
+    final = final.select(
+        "topic", "partition", "offset",
+        F.when(F.coalesce("_blocked", F.lit(False)), F.lit("blocked"))
+        .when(F.col("n_masked") > 0, F.lit("censored"))
+        .otherwise(F.lit("forwarded")).alias("outcome_final"),
+    )
+    both = asof.select("topic", "partition", "offset", "sender", "recipient",
+                       F.col("outcome").alias("outcome_asof")).join(final, ["topic", "partition", "offset"])
+    return both.where(F.col("outcome_asof") != F.col("outcome_final")).drop("topic")

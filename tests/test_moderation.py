@@ -77,3 +77,20 @@ def test_most_masked_words_counts_tokens_and_messages(spark, case):
             messages[k] = messages.get(k, 0) + 1
     got = {r.word_key: (r.n_tokens, r.n_messages) for r in chat.most_masked_words(spark, tables).collect()}
     assert got == {k: (tokens[k], messages[k]) for k in tokens}
+
+
+def test_replay_diff_lists_messages_judged_differently_by_final_state(spark, case):
+    tables, expected = case
+    final_blocks = {p for p, v in expected["blocks"].items() if v[0] == "block"}
+    final_dict = set(expected["dictionaries"].get("global", {}))
+    want = set()
+    for coords, (outcome, d, _, _, _) in expected["audit"].items():
+        if (d["to"], d["from"]) in final_blocks:
+            final = "blocked"
+        else:
+            final = "censored" if model.mask(d["content"], lambda k: k in final_dict)[1] else "forwarded"
+        if final != outcome:
+            want.add((*coords, outcome, final))
+    got = {(r.partition, r.offset, r.outcome_asof, r.outcome_final)
+           for r in chat.moderation_replay_diff(spark, tables).collect()}
+    assert got == want
