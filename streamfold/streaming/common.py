@@ -60,6 +60,11 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
+def schema_columns(schema: str) -> list[str]:
+    """Column names of a DDL schema string such as ``"a int, b string"``."""
+    return [part.strip().split()[0] for part in schema.split(",")]
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
@@ -71,7 +76,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch outputs under ``root`` (empty with ``schema`` if none were written)."""
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    names = schema_columns(schema)
     try:
         return spark.read.schema(schema).parquet(root).select(*names)
     except AnalysisException:

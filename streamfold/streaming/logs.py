@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from streamfold.operators import decode
 from streamfold.session import prepare, scratch_dir
 from streamfold.sources.records import distinct_records, of_topics, text_view
-from streamfold.streaming.common import read_batches, record_stream, run_until_caught_up, write_batch
+from streamfold.streaming.common import (
+    read_batches,
+    record_stream,
+    run_until_caught_up,
+    schema_columns,
+    write_batch,
+)
 
 LOG_SCHEMA = ("partition int, offset bigint, record_key string, id bigint, content string, "
               "event_time timestamp, source string")
@@ -26,7 +32,7 @@ class LogIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prepare(batch.sparkSession)
         recs = batch.persist()
-        write_batch(decode.log_messages(recs).select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")]),
+        write_batch(decode.log_messages(recs).select(*schema_columns(LOG_SCHEMA)),
                     self.typed, batch_id)
         write_batch(decode.malformed_log_records(recs).drop("topic"), self.rejects, batch_id)
         recs.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.operators import decode, moderation
+from streamfold.operators.state import with_word_key
 from streamfold.plans.chat import DELIVERED_COLUMNS, delivered
 from streamfold.session import prepare, scratch_dir
 from streamfold.streaming.common import (
@@ -22,6 +23,7 @@ from streamfold.streaming.common import (
     read_version,
     record_stream,
     run_until_caught_up,
+    schema_columns,
     write_batch,
     write_version,
 )
@@ -96,10 +98,9 @@ class ModerationStream:
 
 
 def _fold_dictionary(prev: DataFrame, censors: DataFrame, batch_id: int) -> DataFrame:
-    from streamfold.operators.state import with_word_key
-
+    """Last censor action per (owner, entry key) over the previous state and this batch."""
     folded = _fold(with_word_key(prev), with_word_key(censors), ["owner", "word_key"], batch_id)
-    return folded.drop("word_key").select(*[c.split()[0] for c in DICT_STATE_SCHEMA.split(", ")])
+    return folded.select(*schema_columns(DICT_STATE_SCHEMA))
 
 
 def run(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1,
