@@ -124,7 +124,8 @@ def _inline_dictionary(intervals: DataFrame, max_rows: int):
     return F.map_from_arrays(keys, values)
 
 
-def _censor_inline(messages: DataFrame, lookup, content_col: str) -> DataFrame:
+def _censor_inline(messages: DataFrame, lookup, content_col: str, active=None) -> DataFrame:
+    """Mask in one projection; rows where ``active`` is false get no masking work at all."""
     at = arrival_struct()
 
     def hit(k):
@@ -132,6 +133,8 @@ def _censor_inline(messages: DataFrame, lookup, content_col: str) -> DataFrame:
         return F.exists(F.coalesce(F.try_element_at(lookup, k), F.array()), in_force)
 
     keys = F.transform(tokens(F.col(content_col)), token_key)
+    if active is not None:
+        keys = F.when(active, keys).otherwise(F.array().cast("array<string>"))
     staged = messages.withColumn("_keys", keys)
     # Messages sharing no key with the dictionary skip the per-token interval test.
     candidates = F.arrays_overlap(F.col("_keys"), F.map_keys(lookup))
@@ -205,14 +208,22 @@ def moderate(
     Messages may still hold stored copies of one record; they are removed in the window that
     blocking needs anyway, where copies sort next to each other.
     """
-    # Keys that include the blocking partitioning (recipient, sender, bucket), so that removing
-    # copies, grouping masked tokens and joining them back reuse that one shuffle.
-    local_key = ["recipient", "sender", "_bucket", *MESSAGE_KEY]
     judged = block_asof(messages, valid_blocks, bucket_seconds)
+    intervals = dictionary_intervals(valid_censors)
+    lookup = _inline_dictionary(intervals, INLINE_INTERVAL_ROWS)
+    if lookup is not None:
+        # One projection over all judged messages; blocked ones are skipped, not split off,
+        # so the blocking window is computed once.
+        masked = _censor_inline(judged, lookup, "content", active=~F.col("blocked"))
+        return masked.withColumn(
+            "content_after", F.when(F.col("blocked"), F.lit(None).cast("string")).otherwise(F.col("content_masked"))
+        ).drop("content_masked", "_bucket")
+    # Keys that include the blocking partitioning (recipient, sender, bucket), so that
+    # grouping masked tokens and joining them back reuse that one shuffle.
+    local_key = ["recipient", "sender", "_bucket", *MESSAGE_KEY]
     passed = judged.where(~F.col("blocked"))
     stopped = judged.where(F.col("blocked"))
-    masked = censor(passed, dictionary_intervals(valid_censors), local_key,
-                    max_broadcast_rows=max_broadcast_rows)
+    masked = censor(passed, intervals, local_key, max_broadcast_rows=max_broadcast_rows)
     masked = masked.withColumn("content_after", F.col("content_masked")).drop("content_masked")
     stopped = (
         stopped.withColumn("n_masked", F.lit(0))

@@ -94,3 +94,15 @@ def test_replay_diff_lists_messages_judged_differently_by_final_state(spark, cas
     got = {(r.partition, r.offset, r.outcome_asof, r.outcome_final)
            for r in chat.moderation_replay_diff(spark, tables).collect()}
     assert got == want
+
+
+def test_large_dictionary_path_gives_the_same_outcomes(spark, case, monkeypatch):
+    # Force the exploded-token join used when the dictionary is too large for an inline lookup.
+    from streamfold.operators import moderation
+
+    monkeypatch.setattr(moderation, "INLINE_INTERVAL_ROWS", 0)
+    tables, expected = case
+    got = {(r.partition, r.offset): (r.outcome, r.content_after)
+           for r in chat.moderation_audit(spark, tables).collect()}
+    want = {k: (v[0], v[2]) for k, v in expected["audit"].items()}
+    assert got == want
