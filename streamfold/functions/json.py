@@ -25,14 +25,22 @@ _OBJ = "_json_obj"
 _TEXT = "_json_text"
 
 
-def _parse_single(text: Column) -> Column:
-    """Parse ``text`` as exactly one JSON value: a struct (is_null, obj map) or null.
+def single_value(text: Column) -> Column:
+    """Parse ``text`` as exactly one JSON value with nothing but white space after it, or null.
 
-    Wrapping the text in brackets makes trailing garbage or a second value a parse error,
-    which a plain parse would ignore.
+    Wrapping the text in brackets makes trailing garbage or a second value a parse error, which
+    a plain parse would ignore. A closing bracket in the text could end the wrapper early, so
+    such a text must also parse inside braces.
     """
     elems = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    root = F.when(F.size(elems) == 1, F.try_element_at(elems, F.lit(1)))
+    in_braces = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    alone = ~F.contains(text, F.lit("]")) | in_braces
+    return F.when((F.size(elems) == 1) & alone, F.try_element_at(elems, F.lit(1)))
+
+
+def _parse_single(text: Column) -> Column:
+    """Parse ``text`` as exactly one JSON value: a struct (is_null, obj map) or null."""
+    root = single_value(text)
     return F.struct(
         F.coalesce(F.is_variant_null(root), F.lit(False)).alias("is_null"),
         root.try_cast("map<string,variant>").alias("obj"),

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamfold.functions.json import single_value
 from streamfold.sources.records import distinct_records, of_topics, utf8_text
 
 PREFIX = "postgres-cdc"
@@ -42,10 +43,9 @@ def change_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     recs = (distinct_records(records) if dedupe else records).where(F.col("value").isNotNull())
     text = utf8_text("value")
-    elems = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
     parsed = recs.select(
         "topic", "partition", "offset", "timestamp", "key",
-        F.when(F.size(elems) == 1, F.try_element_at(elems, F.lit(1))).alias("_root"),
+        single_value(text).alias("_root"),
     )
     root = F.col("_root")
     is_object = F.schema_of_variant(root).startswith("OBJECT")

@@ -29,7 +29,7 @@ BLOCK_ACTIONS = ("block", "unblock")
 CENSOR_ACTIONS_ACCEPTED = ("add", "remove")
 
 # RFC 3339 date-time: date, 'T', time with an optional fraction, then 'Z' or a numeric offset.
-RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+RFC3339 = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-4]):([0-5]\d))\z"
 
 
 def _value_text() -> Column:
@@ -181,8 +181,16 @@ def _log_decoded(records: DataFrame) -> DataFrame:
     )
     d = decode_json(base, F.col("raw_value"), LOG_FIELDS, nullable=frozenset({"timestamp"}))
     ts_text = F.col("_f_timestamp")
-    # A cast keeps microseconds and applies the offset; digits past the sixth are cut.
-    event_time = F.when(ts_text.isNotNull() & ts_text.rlike(RFC3339), ts_text.try_cast("timestamp"))
+    # The cast keeps microseconds and cuts further digits. It knows offsets up to 18 hours only,
+    # so the offset is taken off here.
+    part = lambda n: F.regexp_extract(ts_text, RFC3339, n)
+    local = F.concat(part(1), F.lit("Z")).try_cast("timestamp")
+    minutes = F.coalesce(part(3).try_cast("long") * 60 + part(4).try_cast("long"), F.lit(0))
+    ahead = F.when(part(2) == "-", -minutes).otherwise(minutes)
+    event_time = F.when(
+        ts_text.isNotNull() & ts_text.rlike(RFC3339),
+        F.timestamp_micros(F.unix_micros(local) - ahead * 60_000_000),
+    )
     ts_ok = ts_text.isNull() | event_time.isNotNull()
     return d.select(
         "topic",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.operators import cdc
+from streamfold.session import utc_instant
 from streamfold.sources.tables import table
 
 CDC_TABLE = "cdc_records"
@@ -55,7 +56,7 @@ def cdc_apply_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_as_of(spark: SparkSession, tables_dir: str, instant=None) -> DataFrame:
     """The captured orders table as it stood at an instant (change time at or before it)."""
-    at = F.lit(instant or DEFAULT_INSTANT).cast("timestamp")
+    at = utc_instant(instant or DEFAULT_INSTANT)
     changes = _orders_changes(spark, tables_dir).where(F.col("event_ts") <= at)
     return cdc.apply_changes(changes, cdc.ORDERS_COLUMNS)
 
@@ -110,7 +111,7 @@ def cdc_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_mark(orders: DataFrame, cutoff) -> F.Column:
     """The last id already loaded: the largest id ordered before ``cutoff`` (0 if none)."""
-    return orders.where(F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")).agg(
+    return orders.where(F.col("order_date") < utc_instant(cutoff).cast("timestamp_ntz")).agg(
         F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamfold.functions.json import decode_json
 from streamfold.operators import decode, moderation, state
 from streamfold.sources.records import distinct_records, of_topics, utf8_text
+from streamfold.session import utc_instant
 from streamfold.sources.tables import table
 
 CHAT_TABLE = "chat_records"
@@ -41,8 +42,7 @@ def _valid_censors(spark, tables_dir):
 
 
 def _instant(value) -> F.Column:
-    ts = value if value is not None else DEFAULT_INSTANT
-    return F.lit(ts).cast("timestamp")
+    return utc_instant(value if value is not None else DEFAULT_INSTANT)
 
 
 # Decoding -------------------------------------------------------------------------------

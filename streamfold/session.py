@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job needs for its results to be right:
 # - days and hours are UTC days and hours;
@@ -25,6 +27,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A moment as a column; datetimes and text that name no zone are UTC."""
+    if isinstance(value, dt.datetime):
+        value = (value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)).isoformat()
+    return F.lit(value).cast("timestamp")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)

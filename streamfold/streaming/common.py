@@ -8,7 +8,6 @@ latest version.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +24,9 @@ def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
     """
     prepare(spark)
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # A pattern that matches this path alone: the file source takes a single file no other way.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
@@ -79,7 +77,9 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     names = schema_columns(schema)
     try:
         return spark.read.schema(schema).parquet(root).select(*names)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -88,11 +88,13 @@ def version_path(root: str, version: int) -> str:
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
-    """Version ``version`` of a table rebuilt per batch; empty if it does not exist."""
-    try:
-        return spark.read.schema(schema).parquet(version_path(root, version))
-    except AnalysisException:
+    """Version ``version`` of a table rebuilt per batch; empty before the first batch (-1).
+
+    A version that should exist and does not is an error, never an empty state.
+    """
+    if version < 0:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, version))
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from streamfold.operators import decode, moderation
 from streamfold.operators.state import with_word_key
 from streamfold.plans.chat import DELIVERED_COLUMNS, delivered
-from streamfold.session import prepare, scratch_dir
+from streamfold.session import prepare, scratch_dir, utc_instant
 from streamfold.streaming.common import (
     read_batches,
     read_version,
@@ -52,7 +52,7 @@ def _fold(prev: DataFrame, batch: DataFrame, keys: list[str], batch_id: int) ->
 
 
 def _as_prior(state: DataFrame) -> DataFrame:
-    return state.drop("batch_id").withColumn("arrival", F.lit(BEFORE_EVERYTHING).cast("timestamp"))
+    return state.drop("batch_id").withColumn("arrival", utc_instant(BEFORE_EVERYTHING))
 
 
 class ModerationStream:
