@@ -1,4 +1,4 @@
-"""Fetch the texts of some documents without moving all the others."""
+"""Keep intermediate tables, and fetch the texts of some documents without moving all the others."""
 
 from __future__ import annotations
 
@@ -7,9 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.session import scratch_dir
+
 BITS = 1 << 23
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back: it is computed once, and kept."""
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_set(spark: SparkSession, values: DataFrame, column: Column) -> Column:
     """Whether a whole-number column may hold one of some values: true for all of them, and for few others.
 

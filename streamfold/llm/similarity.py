@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.llm.components import components
-from streamfold.llm.lookup import texts_of
+from streamfold.llm.lookup import stored, texts_of
 from streamfold.llm.words import hash_words, mix, shingles, text_blocks
 
 COUNTERS = 1 << 17  # shared counters that tell frequent shingles from rare ones, at any corpus size
-BINS = 64  # parts of a set whose sizes bound an overlap
+BINS = 256  # parts of a set whose sizes bound an overlap
+FULL = 255  # a part this large says nothing
 PIVOTS = 3
 
 
@@ -68,7 +69,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 keys.append(int(mix(np.array([mix(found).sum(dtype=np.uint64)], np.uint64))[0] >> np.uint64(1)))
                 prefixes.append(found[np.lexsort((found, common))[:length]].view(np.int64))
-                parts.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32).tobytes())
+                parts.append(np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=BINS).clip(max=FULL).astype(np.uint8).tobytes())
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
@@ -77,7 +78,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             )
 
     kinds = "doc_id long, size long, key long, prefix array<long>, parts binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kinds).checkpoint()
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kinds), "signatures")
 
 
 def _enough(overlap: Column, a: Column, b: Column, percent: int) -> Column:
@@ -92,13 +93,13 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return _enough(most, c(x, "size"), c(y, "size"), percent)
 
 
-def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of documents that link: a suffix filter, then a comparison of whole texts."""
 
     @F.arrow_udf("long")
     def bound(a: pa.Array, b: pa.Array) -> pa.Array:
-        rows = [np.frombuffer(b"".join(x.to_pylist()), np.int32).reshape(-1, BINS) for x in (a, b)]
-        return pa.array(np.minimum(*rows).sum(1).astype(np.int64))
+        least = np.minimum(*(np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b)))
+        return pa.array(np.where((least == FULL).any(1), 1 << 40, least.sum(1, dtype=np.int64)))
 
     @F.arrow_udf("boolean")
     def link(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -108,9 +109,10 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, perc
             out.append((100 + percent) * overlap >= percent * (len(x) + len(y)))
         return pa.array(out, pa.bool_())
 
-    side = lambda name: nodes.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("parts").alias(f"{name}_parts"))
+    side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("parts").alias(f"{name}_parts"))
     kept = pairs.join(side("a"), "a").join(side("b"), "b")
-    kept = kept.where(_enough(bound("a_parts", "b_parts"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b").checkpoint()
+    kept = kept.where(_enough(bound("a_parts", "b_parts"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
+    kept = stored(kept, "pairs")
     texts = texts_of(docs, kept.select(F.explode(F.array("a", "b"))))
     first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
     return kept.join(first, "a").join(second, "b").where(link("a_text", "b_text")).select("a", "b")
@@ -123,29 +125,33 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ``width`` words counts as one shingle; one without words is linked with nothing, null included.
     """
     signed = signatures(docs, width, percent)
-    nodes = signed.where("size > 0").groupBy("size", "key").agg(F.min(F.struct("doc_id", "prefix", "parts")).alias("x")).select("size", "key", "x.*").checkpoint()
-    rows = nodes.select("doc_id", "size", F.posexplode("prefix").alias("at", "gram"))
-    pivot = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id", "size", "at"))
-    met = rows.groupBy("gram").agg(F.count("*").alias("n"), F.array(*map(pivot, range(PIVOTS))).alias("pivots")).where("n > 1")
-    shared = rows.join(met, "gram").checkpoint()
+    nodes = signed.where("size > 0").groupBy("size", "key").agg(F.min("doc_id").alias("doc_id"))
+    rows = signed.join(nodes.select("doc_id"), "doc_id", "left_semi")
+    rows = rows.select("doc_id", "size", F.posexplode("prefix").alias("at", "gram"))
+    met = rows.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = stored(rows.join(met, "gram"), "shared")
 
+    pivot = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id", "size", "at"))
+    pivots = shared.groupBy("gram").agg(F.array(*map(pivot, range(PIVOTS))).alias("pivots"))
     ordered = lambda x, y: (F.least(F.col(x), F.col(y)).alias("a"), F.greatest(F.col(x), F.col(y)).alias("b"))
-    stars = shared.select(F.struct("doc_id", "size", "at").alias("x"), F.explode(F.array_distinct("pivots")).alias("y"))
-    stars = stars.where("x.doc_id <> y.doc_id").where(_may_link("x", "y", percent)).select(*ordered("x.doc_id", "y.doc_id")).distinct().checkpoint()
-    links = verify(stars, nodes, docs, width, percent).checkpoint()
+    stars = shared.join(pivots, "gram").select(F.struct("doc_id", "size", "at").alias("x"), F.explode(F.array_distinct("pivots")).alias("y"))
+    stars = stars.where("x.doc_id <> y.doc_id").where(_may_link("x", "y", percent)).select(*ordered("x.doc_id", "y.doc_id"))
+    stars = stored(stars.distinct(), "stars")
+    links = stored(verify(stars, signed, docs, width, percent), "links")
 
     # What is left: pairs whose members the first links put in different groups. In each shingle the
     # largest group only meets the others, never itself.
     group = components(links)
     placed = shared.select("gram", "doc_id", "size", "at").join(group.toDF("doc_id", "group"), "doc_id", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "doc_id")).checkpoint()
+    placed = placed.withColumn("group", F.coalesce("group", "doc_id"))
+    placed = stored(placed, "placed")
     sizes = placed.groupBy("gram", "group").count().groupBy("gram").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     split = placed.join(sizes.where("groups > 1"), "gram")
     others = split.where(F.col("group") != F.col("top.group")).alias("x")
     late = others.join(split.alias("y"), F.col("x.gram") == F.col("y.gram"))
     late = late.where((F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)).select(*ordered("x.doc_id", "y.doc_id"))
     late = late.distinct().join(stars, ["a", "b"], "left_anti")
-    found = components(links.union(verify(late, nodes, docs, width, percent)))
+    found = components(links.union(verify(late, signed, docs, width, percent)))
 
     named = nodes.select("size", "key", "doc_id").join(found.toDF("doc_id", "component"), "doc_id", "left")
     named = named.select("size", "key", F.coalesce("component", "doc_id").alias("component"))
