@@ -21,7 +21,7 @@ from streamfold.llm.words import LOWER, SPACE, hash_words, text_blocks
 
 # The tree's size: how many contexts of two and of three bytes have counts of their own. Those of
 # the rarer ones are counted together, one set for each shorter context.
-PAIRS, TRIPLES = 1 << 13, 1 << 15
+PAIRS, TRIPLES = 1 << 12, 1 << 14
 FREQUENT = 1 << 17  # words whose counts are sent to all tasks; the others are joined
 END = 1  # the hash that stands for a text's end
 
@@ -98,7 +98,7 @@ def grow_tree(counts: DataFrame) -> ContextTree:
         own = bytes_.withColumn("context", F.col("context").bitwiseAND((1 << 8 * depth) - 1))
         top = own.groupBy("context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "context").limit(most)
         rows = own.join(F.broadcast(top), "context").groupBy("context", "next").agg(F.sum("n").alias("n")).toPandas()
-        keys = np.unique(rows.context.to_numpy(np.int64))
+        keys = np.unique(rows.context.to_numpy(np.int64)) if depth else np.zeros(1, np.int64)
         table = np.zeros((len(keys), 256))
         table[np.searchsorted(keys, rows.context), rows.next] = rows.n
         return keys, table
@@ -119,7 +119,7 @@ def grow_tree(counts: DataFrame) -> ContextTree:
     # Rows of the result: rest of one-byte contexts, rest of two-byte ones, three-byte contexts.
     cost = [np.zeros(x.shape, np.float64) for x in (rest[0], rest[1], rest[2], tables[3])]
     for bit in range(8):
-        split = lambda t: t.reshape(len(t), 1 << bit, 2, -1).sum(3)
+        split = lambda t: t.reshape(len(t), 1 << bit, 2, 128 >> bit).sum(3)
         block = lambda s: log_gamma(s[..., 0] + 0.5) + log_gamma(s[..., 1] + 0.5) - log_gamma(s.sum(-1) + 1) - np.log(np.pi)
         guess = lambda s: (s + 0.5) / (s.sum(-1, keepdims=True) + 1)
         own, other = [split(t) for t in tables], [split(t) for t in rest]
@@ -134,7 +134,7 @@ def grow_tree(counts: DataFrame) -> ContextTree:
         left = 1 - shares[0]
         for d in (0, 1, 2, 3):
             deepest = guess(other[d]) if d < 3 else guess(own[3])
-            cost[d] += np.repeat(np.log10(mixed + left * deepest).reshape(len(deepest), -1), 128 >> bit, 1)
+            cost[d] += np.repeat(np.log10(mixed + left * deepest).reshape(len(deepest), 2 << bit), 128 >> bit, 1)
             if d < 2:
                 up = parents[d + 1]
                 mixed = mixed[up] + left[up] * shares[d + 1] * guess(own[d + 1])

@@ -85,7 +85,7 @@ def find_spans(docs: DataFrame, forms: tuple[Form, ...] = FORMS, scope: int = SC
     last_end = F.max(F.when(strong, F.col("end"))).over(run.rangeBetween(Window.unboundedPreceding, 0))
     next_start = F.min(F.when(strong, F.col("start"))).over(run.rangeBetween(0, Window.unboundedFollowing))
     free = ~F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
-    part = F.when(strong | (linked & free), F.struct("start", "form", "end", "kind", "strong"))
+    part = F.when(F.col("form").isNotNull() & (strong | (linked & free)), F.struct("start", "form", "end", "kind", "strong"))
     return spans.withColumn("part", part).groupBy("doc_id").agg(F.sort_array(F.collect_list("part")).alias("spans"))
 
 
