@@ -11,8 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +32,7 @@ WORD_PATTERN = (
 WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 SHIFT = 24  # a pair of ids as one number
 CACHED_PIECES = 600_000  # encoded pieces a worker keeps between batches
-BATCH_BYTES = 4 << 20  # bytes of text a worker encodes at a time, unless one text is longer
+BATCH_BYTES = 4 << 20  # bytes of text a worker cuts at a time, unless one text is longer
 
 
 def byte_letters() -> list[str]:
@@ -43,6 +42,16 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of overlapping pairs of one symbol, as in a run of it, those taken from the left."""
+    kept, taken = [], -1
+    for start, right in zip(at.tolist(), after[at].tolist()):
+        if start != taken:
+            kept.append(start)
+            taken = right
+    return np.array(kept)
+
+
 class PairIndexEncoder:
     """Encode and decode with the vocabulary and merges of one tokenizer file."""
 
@@ -54,7 +63,10 @@ class PairIndexEncoder:
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.pairs = [(vocabulary[a], vocabulary[b]) for a, b in merges]  # by rank
         self.merged = [vocabulary[a + b] for a, b in merges]
-        self.ranks = {(a << SHIFT) + b: rank for rank, (a, b) in enumerate(self.pairs)}
+        keys = np.array([(a << SHIFT) + b for a, b in self.pairs])
+        self.key_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.key_ranks]
+        self.pair_keys, self.key_ranks = np.append(self.pair_keys, 1 << 62), np.append(self.key_ranks, -1)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(WORD_PATTERN)
@@ -72,36 +84,43 @@ class PairIndexEncoder:
         inside = np.ones(len(flat), bool)
         inside[ends - 1] = False
         flat[inside] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        ids = flat.tolist()
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        rank_of, merged = self.ranks.get, self.merged
+        ids, size = flat, len(flat)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
         places: dict[int, list[int]] = {}
-        for at, rank in enumerate(map(rank_of, ((flat[:-1] << SHIFT) + flat[1:]).tolist())):
-            if rank is not None:
-                places.setdefault(rank, []).append(at)
-        active = list(places)
-        heapq.heapify(active)
+        active: list[int] = []
+
+        def note(pairs: np.ndarray, starts: np.ndarray) -> None:
+            """Add positions to the lists of the pairs that stand there, if a merge joins them."""
+            found = np.searchsorted(self.pair_keys, pairs)
+            known = self.pair_keys[found] == pairs
+            ranks, starts = self.key_ranks[found[known]], starts[known]
+            order = np.argsort(ranks, kind="stable")
+            ranks, starts = ranks[order], starts[order].tolist()
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(starts)]
+            for rank, a, b in zip(ranks[cuts[:-1]].tolist() if starts else (), cuts, cuts[1:]):
+                if rank in places:
+                    places[rank] += starts[a:b]
+                else:
+                    places[rank] = starts[a:b]
+                    heapq.heappush(active, rank)
+
+        note((flat[:-1] << SHIFT) + flat[1:], np.arange(max(size - 1, 0)))
         while active:
             rank = heapq.heappop(active)
-            (first, second), new = self.pairs[rank], merged[rank]
-            shifted = new << SHIFT
-            for at in sorted(places.pop(rank)):
-                right = after[at]
-                if ids[at] != first or ids[right] != second:
-                    continue  # a merge before this one took a symbol
-                ids[at], ids[right] = new, -2
-                far = after[at] = after[right]
-                before[far] = at
-                near = before[at]
-                for start, pair in ((near, (ids[near] << SHIFT) + new), (at, shifted + ids[far])):
-                    found = rank_of(pair)
-                    if found is not None:
-                        if found in places:
-                            places[found].append(start)
-                        else:
-                            places[found] = [start]
-                            heapq.heappush(active, found)
-        flat = np.array(ids, np.int32)
+            (first, second), new = self.pairs[rank], self.merged[rank]
+            at = np.array(sorted(set(places.pop(rank))))
+            at = at[(ids[at] == first) & (ids[after[at]] == second)]  # else an earlier merge took a symbol
+            if first == second and len(at) > 1:
+                at = every_other(at, after)
+            if not len(at):
+                continue
+            right = after[at]
+            far = after[right]
+            ids[at], ids[right] = new, -2
+            after[at], before[far] = far, at
+            near = before[at]
+            note(np.concatenate([(ids[near] << SHIFT) + new, (new << SHIFT) + ids[far]]), np.concatenate([near, at]))
+        flat = ids.astype(np.int32)
         kept = flat >= 0
         cuts = (np.concatenate([[0], np.cumsum(kept)[ends - 1]]) * 4).tolist() if len(words) else []
         packed = flat[kept].tobytes()
@@ -113,23 +132,31 @@ class PairIndexEncoder:
             return self.words.findall(text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed 32-bit numbers."""
-        parts = []
-        for text in texts:
-            if self.split and self.split.search(text):
-                parts.append([x for k, part in enumerate(self.split.split(text))
-                              for x in ([part] if k % 2 else self.pieces(part))])
-            else:
-                parts.append(self.pieces(text))
-        needed = set().union(*parts)
-        if len(self.known) + len(needed) > CACHED_PIECES:
+    def parts(self, text: str) -> list[str]:
+        """The pieces of a text; special tokens are pieces of their own."""
+        if not self.split or not self.split.search(text):
+            return self.pieces(text)
+        cut = enumerate(self.split.split(text))
+        return [x for k, part in cut for x in ([part] if k % 2 else self.pieces(part))]
+
+    def learn(self, needed: set[str]) -> None:
+        """Encode all pieces that are not known yet, together."""
+        missing = needed.difference(self.known)
+        if len(self.known) + len(missing) > CACHED_PIECES:
             self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
-        fresh = {piece: self.words.findall(piece) for piece in needed.difference(self.known)}
+            missing = needed.difference(self.known)
+        fresh = {piece: self.words.findall(piece) for piece in missing}
         words = list(set().union(*fresh.values()))
         coded = dict(zip(words, self.merge_words(words)))
         self.known.update((piece, b"".join(map(coded.__getitem__, found))) for piece, found in fresh.items())
-        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
+
+    def encode(self, blocks: Callable[[], Iterable[list[str]]]) -> list[bytes]:
+        """Ids of each text as packed 32-bit numbers; ``blocks`` gives the texts, block by block, twice."""
+        needed: set[str] = set()
+        for texts in blocks():
+            needed.update(*map(self.parts, texts))
+        self.learn(needed)
+        return [b"".join(map(self.known.__getitem__, self.parts(text))) for texts in blocks() for text in texts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""
@@ -156,9 +183,8 @@ def encode(texts: str, tokenizer: Broadcast[str]) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(column: pa.Array) -> pa.Array:
         coder = _encoder(tokenizer.value)
-        packed: list[bytes] = []
-        for block in cut(column.fill_null(""), BATCH_BYTES):
-            packed += coder.encode(block.to_pylist())
+        column = column.fill_null("")
+        packed = coder.encode(lambda: (block.to_pylist() for block in cut(column, BATCH_BYTES)))
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
