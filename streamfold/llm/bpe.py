@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +31,8 @@ WORD_PATTERN = (
 )
 WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 SHIFT = 24  # a pair of ids as one number
-CACHED_PIECES = 600_000  # encoded pieces a worker keeps between batches
-BATCH_BYTES = 4 << 20  # bytes of text a worker cuts at a time, unless one text is longer
+CACHED_PIECES = 500_000  # encoded pieces a worker keeps between batches
+BATCH_BYTES = 8 << 20  # bytes of text a worker encodes at a time, unless one text is longer
 
 
 def byte_letters() -> list[str]:
@@ -145,18 +145,19 @@ class PairIndexEncoder:
         if len(self.known) + len(missing) > CACHED_PIECES:
             self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
             missing = needed.difference(self.known)
-        fresh = {piece: self.words.findall(piece) for piece in missing}
-        words = list(set().union(*fresh.values()))
+        # Most pieces are one space and one word of letters, which need no pattern.
+        whole = {piece for piece in missing if piece[:1] == " " and piece[1:].isalpha()}
+        fresh = {piece: self.words.findall(piece) for piece in missing - whole}
+        words = list(whole.union(*fresh.values()))
         coded = dict(zip(words, self.merge_words(words)))
+        self.known.update((piece, coded[piece]) for piece in whole)
         self.known.update((piece, b"".join(map(coded.__getitem__, found))) for piece, found in fresh.items())
 
-    def encode(self, blocks: Callable[[], Iterable[list[str]]]) -> list[bytes]:
-        """Ids of each text as packed 32-bit numbers; ``blocks`` gives the texts, block by block, twice."""
-        needed: set[str] = set()
-        for texts in blocks():
-            needed.update(*map(self.parts, texts))
-        self.learn(needed)
-        return [b"".join(map(self.known.__getitem__, self.parts(text))) for texts in blocks() for text in texts]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as packed 32-bit numbers."""
+        parts = [self.parts(text) for text in texts]
+        self.learn(set().union(*parts))
+        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""
@@ -183,8 +184,9 @@ def encode(texts: str, tokenizer: Broadcast[str]) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(column: pa.Array) -> pa.Array:
         coder = _encoder(tokenizer.value)
-        column = column.fill_null("")
-        packed = coder.encode(lambda: (block.to_pylist() for block in cut(column, BATCH_BYTES)))
+        packed: list[bytes] = []
+        for block in cut(column.fill_null(""), BATCH_BYTES):
+            packed += coder.encode(block.to_pylist())
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
