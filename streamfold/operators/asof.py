@@ -45,9 +45,9 @@ def asof_last(
     result is ``left`` plus ``_bucket`` and column ``out`` (null where no right row precedes),
     hash-partitioned by (keys, _bucket).
 
-    Both sides are shuffled once, together, by (keys, bucket). The per-bucket summaries and
-    the buckets that need a carried-in value are derived from that same shuffle, so neither
-    input is computed twice. When ``copy_cols`` is given, left rows equal in those columns and
+    Both sides are shuffled together by (keys, bucket). The per-bucket summaries and the buckets
+    that need a carried-in value need other columns, so the inputs are computed a second time for
+    them. When ``copy_cols`` is given, left rows equal in those columns and
     in order are stored copies of one row and only one is kept; this uses the same window.
     """
     keys = list(keys)
