@@ -38,7 +38,7 @@ RULES = (
     Rule("mean_word_chars", 2, 14),
     Rule("symbol_share", None, 0.2),
     Rule("dup_line_share", None, 0.5),
-    Rule("words_per_stop_word", None, 60),
+    Rule("words_without_stop_word", None, 60),
     Rule("capital_share", None, 0.3),
 )
 
@@ -120,7 +120,7 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
         "mean_word_chars": c("word_chars") / words,
         "symbol_share": c("n_symbols") / words,
         "dup_line_share": c("n_dup_lines") / F.greatest(c("n_lines"), F.lit(1)),
-        "words_per_stop_word": words / (c("n_stop_words") + 1),
+        "words_without_stop_word": F.when(c("n_stop_words") == 0, words).otherwise(0),
         "capital_share": 2 * c("n_capital_pairs") / F.greatest(c("word_chars"), F.lit(1)),
     }
     passed = F.lit(True)
