@@ -26,7 +26,7 @@ from streamfold.llm.words import hash_words, mix, shingles, text_blocks
 COUNTERS = 1 << 17  # shared counters that tell frequent shingles from rare ones, at any corpus size
 BINS = 256  # parts of a set whose sizes bound an overlap
 FULL = 255  # a part this large says nothing
-PIVOTS = 3
+PIVOTS = 12  # nodes that all others with a prefix shingle are compared with first
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
