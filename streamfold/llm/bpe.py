@@ -31,8 +31,8 @@ WORD_PATTERN = (
 )
 WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 SHIFT = 24  # a pair of ids as one number
-CACHED_PIECES = 500_000  # encoded pieces a worker keeps between batches
-BATCH_BYTES = 8 << 20  # bytes of text a worker encodes at a time, unless one text is longer
+CACHED_PIECES = 250_000  # encoded pieces a worker keeps between batches
+BATCH_BYTES = 4 << 20  # bytes of text a worker encodes at a time, unless one text is longer
 
 
 def byte_letters() -> list[str]:
