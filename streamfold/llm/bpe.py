@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +28,8 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
 SHIFT = 24  # a pair of ids as one number
-CACHED_PIECES = 250_000  # encoded pieces a worker keeps between batches
+CACHED_WORDS = 600_000  # encoded words a worker keeps between batches
 BATCH_BYTES = 4 << 20  # bytes of text a worker encodes at a time, unless one text is longer
 
 
@@ -71,9 +69,10 @@ class PairIndexEncoder:
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(WORD_PATTERN)
         value = {x: b for b, x in enumerate(letters)}
-        self.token_bytes = {i: bytes(value[x] for x in token) for token, i in vocabulary.items()}
-        self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}  # encoded pieces
+        spelt = {i: bytes(value[x] for x in token) for token, i in vocabulary.items()}
+        spelt |= {i: token.encode() for token, i in self.special.items()}
+        self.token_bytes = pa.array([spelt.get(i, b"") for i in range(max(spelt) + 1)], pa.large_binary())
+        self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}  # encoded words
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """Merge the symbols of all given words at once; the ids come as packed 32-bit numbers."""
@@ -86,7 +85,7 @@ class PairIndexEncoder:
         flat[inside] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         ids, size = flat, len(flat)
         after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
-        places: dict[int, list[int]] = {}
+        places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
         def note(pairs: np.ndarray, starts: np.ndarray) -> None:
@@ -95,20 +94,19 @@ class PairIndexEncoder:
             known = self.pair_keys[found] == pairs
             ranks, starts = self.key_ranks[found[known]], starts[known]
             order = np.argsort(ranks, kind="stable")
-            ranks, starts = ranks[order], starts[order].tolist()
+            ranks, starts = ranks[order], starts[order]
             cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(starts)]
-            for rank, a, b in zip(ranks[cuts[:-1]].tolist() if starts else (), cuts, cuts[1:]):
-                if rank in places:
-                    places[rank] += starts[a:b]
-                else:
-                    places[rank] = starts[a:b]
+            for rank, a, b in zip(ranks[cuts[:-1]].tolist() if len(starts) else (), cuts, cuts[1:]):
+                if rank not in places:
+                    places[rank] = []
                     heapq.heappush(active, rank)
+                places[rank].append(starts[a:b])
 
         note((flat[:-1] << SHIFT) + flat[1:], np.arange(max(size - 1, 0)))
         while active:
             rank = heapq.heappop(active)
             (first, second), new = self.pairs[rank], self.merged[rank]
-            at = np.array(sorted(set(places.pop(rank))))
+            at = np.unique(np.concatenate(places.pop(rank)))
             at = at[(ids[at] == first) & (ids[after[at]] == second)]  # else an earlier merge took a symbol
             if first == second and len(at) > 1:
                 at = every_other(at, after)
@@ -126,42 +124,40 @@ class PairIndexEncoder:
         packed = flat[kept].tobytes()
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def pieces(self, text: str) -> list[str]:
-        """Cut a text where no word crosses: before each space, unless white space surrounds one."""
-        if "\0" in text or WIDE_GAP.search(text):
-            return self.words.findall(text)
-        return text.replace(" ", "\0 ").split("\0")
-
-    def parts(self, text: str) -> list[str]:
-        """The pieces of a text; special tokens are pieces of their own."""
+    def split_words(self, text: str) -> list[str]:
+        """The words of a text; special tokens are words of their own."""
         if not self.split or not self.split.search(text):
-            return self.pieces(text)
-        cut = enumerate(self.split.split(text))
-        return [x for k, part in cut for x in ([part] if k % 2 else self.pieces(part))]
+            return self.words.findall(text)
+        parts = enumerate(self.split.split(text))
+        return [x for k, part in parts for x in ([part] if k % 2 else self.words.findall(part))]
 
     def learn(self, needed: set[str]) -> None:
-        """Encode all pieces that are not known yet, together."""
+        """Encode all words that are not known yet, together."""
         missing = needed.difference(self.known)
-        if len(self.known) + len(missing) > CACHED_PIECES:
+        if len(self.known) + len(missing) > CACHED_WORDS:
             self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
             missing = needed.difference(self.known)
-        # Most pieces are one space and one word of letters, which need no pattern.
-        whole = {piece for piece in missing if piece[:1] == " " and piece[1:].isalpha()}
-        fresh = {piece: self.words.findall(piece) for piece in missing - whole}
-        words = list(whole.union(*fresh.values()))
-        coded = dict(zip(words, self.merge_words(words)))
-        self.known.update((piece, coded[piece]) for piece in whole)
-        self.known.update((piece, b"".join(map(coded.__getitem__, found))) for piece, found in fresh.items())
+        words = list(missing)
+        self.known.update(zip(words, self.merge_words(words)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit numbers."""
-        parts = [self.parts(text) for text in texts]
-        self.learn(set().union(*parts))
-        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of some ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        words = [self.split_words(text) for text in texts]
+        self.learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that form no character become U+FFFD."""
+        # The bytes of all tokens lie one after the other, so a text is where its tokens begin and end.
+        tokens = self.token_bytes.take(ids.flatten())
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+        _, places, data = tokens.buffers()
+        offsets = np.frombuffer(places, np.int64)[ends] if len(tokens) else np.zeros(len(ids) + 1, np.int64)
+        found = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array((x.as_py().decode("utf-8", "replace") for x in found), pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -198,8 +194,7 @@ def decode(ids: str, tokenizer: Broadcast[str]) -> Column:
 
     @F.arrow_udf(StringType())
     def text(column: pa.Array) -> pa.Array:
-        coder = _encoder(tokenizer.value)
-        return pa.array((coder.decode(x.as_py() or ()) for x in column), pa.string())
+        return _encoder(tokenizer.value).decode(column)
 
     return text(F.col(ids))
 
