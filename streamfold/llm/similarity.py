@@ -55,12 +55,12 @@ def shingle_counts(docs: DataFrame, width: int) -> Broadcast[np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and hash of its set, its prefix (rarest first), and the sizes of its parts."""
+    """Per document: size and hash of its set, its prefix (rarest first), the sizes of its parts, and which are odd."""
     counts = shingle_counts(docs, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes, parts = [], [], [], []
+            sizes, keys, prefixes, parts, odd = [], [], [], [], []
             for found in shingle_sets(batch["text"], width):
                 n = len(found)
                 length = n - -(-percent * n // 100) + 1 if n else 0
@@ -69,15 +69,19 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 keys.append(int(mix(np.array([mix(found).sum(dtype=np.uint64)], np.uint64))[0] >> np.uint64(1)))
                 prefixes.append(found[np.lexsort((found, common))[:length]].view(np.int64))
-                parts.append(np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=BINS).clip(max=FULL).astype(np.uint8).tobytes())
+                held = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=BINS)
+                parts.append(held.clip(max=FULL).astype(np.uint8).tobytes())
+                odd.append(np.packbits((held & 1).astype(np.uint8)).view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
+            flat, bits = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (prefixes, odd))
+            words = np.arange(len(odd) + 1, dtype=np.int32) * (BINS // 64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, flat), pa.array(parts, pa.binary())],
-                ["doc_id", "size", "key", "prefix", "parts"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, flat),
+                 pa.array(parts, pa.binary()), pa.ListArray.from_arrays(words, bits)],
+                ["doc_id", "size", "key", "prefix", "parts", "odd"],
             )
 
-    kinds = "doc_id long, size long, key long, prefix array<long>, parts binary"
+    kinds = "doc_id long, size long, key long, prefix array<long>, parts binary, odd array<long>"
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kinds), "signatures")
 
 
@@ -93,6 +97,13 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return _enough(most, c(x, "size"), c(y, "size"), percent)
 
 
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Bitmap filter: parts whose sizes are odd in one set only each hold a shingle that the other lacks."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+    differ = sum(F.bit_count(c(x, "odd")[k].bitwiseXOR(c(y, "odd")[k])) for k in range(BINS // 64))
+    return _enough((c(x, "size") + c(y, "size") - differ) / 2, c(x, "size"), c(y, "size"), percent)
+
+
 def verify(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of documents that link: a suffix filter, then a comparison of whole texts."""
 
@@ -143,13 +154,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # largest group only meets the others, never itself.
     group = components(links)
     placed = shared.select("gram", "doc_id", "size", "at").join(group.toDF("doc_id", "group"), "doc_id", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "doc_id"))
+    placed = placed.withColumn("group", F.coalesce("group", "doc_id")).join(signed.select("doc_id", "odd"), "doc_id")
     placed = stored(placed, "placed")
     sizes = placed.groupBy("gram", "group").count().groupBy("gram").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     split = placed.join(sizes.where("groups > 1"), "gram")
     others = split.where(F.col("group") != F.col("top.group")).alias("x")
     late = others.join(split.alias("y"), F.col("x.gram") == F.col("y.gram"))
-    late = late.where((F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)).select(*ordered("x.doc_id", "y.doc_id"))
+    late = late.where((F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent) & _alike("x", "y", percent)).select(*ordered("x.doc_id", "y.doc_id"))
     late = late.distinct().join(stars, ["a", "b"], "left_anti")
     found = components(links.union(verify(late, signed, docs, width, percent)))
 
