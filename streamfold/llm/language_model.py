@@ -1,40 +1,35 @@
 """Score texts with a byte model that weighs contexts of all depths, and with a word baseline.
 
 A text is modelled as its words, lower case, each closed by a space, and one line end after the
-last. Every byte is eight yes-or-no decisions. For each decision each context of nought to three
-bytes before it keeps a Krichevsky-Trofimov estimate; context-tree weighting mixes the depths by how
-well each predicted the training texts. The counts behind this, and the word counts of the
+last. Each context of nought to six bytes before a byte keeps counts of what followed it, and an
+estimate (n + 1/256) / (all + 1) of each next byte; context-tree weighting mixes the depths by how
+well each predicted the training texts. The tree is a table with a row for each context and next
+byte, so it grows with the training texts. The counts behind this, and the word counts of the
 baseline, come from all training texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamfold.llm.lookup import stored
 from streamfold.llm.words import LOWER, SPACE, hash_words, text_blocks
 
-# The tree's size: how many contexts of two and of three bytes have counts of their own. Those of
-# the rarer ones are counted together, one set for each shorter context.
-PAIRS, TRIPLES = 1 << 12, 1 << 14
+DEPTH = 6  # bytes in the longest context; with the next byte they fit a long
+PRIOR = 1 / 256  # what each next byte counts before any was seen
+GROUP_BYTES = 32 << 20  # texts that ask for the costs of their contexts together
 FREQUENT = 1 << 17  # words whose counts are sent to all tasks; the others are joined
 END = 1  # the hash that stands for a text's end
 
 
-class ContextTree(NamedTuple):
-    """``leaf`` maps the last three bytes to a row of ``cost``: log10 probability of each next byte."""
-
-    leaf: np.ndarray
-    cost: np.ndarray
-
-
-def byte_stream(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The modelled bytes of a block of texts, the three bytes before each, and where texts begin.
+def byte_stream(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The modelled bytes of a block of texts, each below the bytes before it, and where texts begin.
 
     ``words`` tells where each text's words begin, as ``hash_words`` gives it.
     """
@@ -48,12 +43,14 @@ def byte_stream(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tupl
     text = np.searchsorted(offsets, at, "right") - 1
     new = (np.diff(at, prepend=-2) > 1) | (np.diff(text, prepend=-1) > 0)  # first letters of words
     out[np.arange(len(at)) + np.cumsum(new) - 1 + text] = LOWER[raw[at]]
-    before = np.full((3, len(out)), 10, np.uint32)
-    for k in range(3):
-        before[k, k + 1 :] = out[: max(len(out) - k - 1, 0)]
-        for j in range(k + 1):
-            before[k, (starts[:-1] + j)[starts[:-1] + j < starts[1:]]] = 10
-    return out, before[0] | before[1] << 8 | before[2] << 16, starts
+    codes = out.astype(np.int64)
+    for k in range(1, DEPTH + 1):
+        before = np.full(len(out), 10, np.int64)
+        before[k:] = out[: max(len(out) - k, 0)]
+        for j in range(k):
+            before[(starts[:-1] + j)[starts[:-1] + j < starts[1:]]] = 10
+        codes |= before << 8 * k
+    return codes, starts
 
 
 def _totals(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,15 +59,14 @@ def _totals(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words (kind 0) and bytes after three-byte contexts (kind 1)."""
+    """Count words (kind 0) and bytes after their contexts (kind 1)."""
     for batch in batches:
         parts: tuple[list, list] = ([], [])
         for _, raw, offsets in text_blocks(batch["text"]):
             words, begins = hash_words(raw, offsets)
-            stream, context, _ = byte_stream(raw, offsets, begins)
             ends = np.full(len(offsets) - 1, END, np.uint64)
             parts[0].append(np.unique(np.concatenate([words, ends]), return_counts=True))
-            parts[1].append(np.unique(context.astype(np.uint64) << np.uint64(8) | stream, return_counts=True))
+            parts[1].append(np.unique(byte_stream(raw, offsets, begins)[0], return_counts=True))
         for kind, found in enumerate(parts):
             if found:
                 codes, counts = _totals(*map(list, zip(*found)))
@@ -80,72 +76,68 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count(docs: DataFrame) -> DataFrame:
     """(kind, code, n) over all texts; a null text counts as empty."""
     rows = docs.select("text").mapInArrow(_count, "kind int, code long, n long")
-    return rows.groupBy("kind", "code").agg(F.sum("n").alias("n")).checkpoint()
+    return stored(rows.groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for x >= 0.5."""
+def log_gamma(x: Column) -> Column:
+    """Logarithm of the gamma function for x > 0."""
     y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-
-
-def grow_tree(counts: DataFrame) -> ContextTree:
-    """Weigh the contexts by their counts. The tree has a fixed greatest size."""
-    bytes_ = counts.where("kind = 1").select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("next"), "n")
-
-    def level(depth: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-        own = bytes_.withColumn("context", F.col("context").bitwiseAND((1 << 8 * depth) - 1))
-        top = own.groupBy("context").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "context").limit(most)
-        rows = own.join(F.broadcast(top), "context").groupBy("context", "next").agg(F.sum("n").alias("n")).toPandas()
-        keys = np.unique(rows.context.to_numpy(np.int64)) if depth else np.zeros(1, np.int64)
-        table = np.zeros((len(keys), 256))
-        table[np.searchsorted(keys, rows.context), rows.next] = rows.n
-        return keys, table
-
-    keys, tables = zip(*(level(d, m) for d, m in enumerate((1, 256, PAIRS, TRIPLES))))
-    keys, tables = list(keys), list(tables)
-    parents = [np.zeros(0, int)]
-    for d in (1, 2, 3):  # a context's parent lacks its oldest byte
-        wanted = keys[d] & ((1 << 8 * (d - 1)) - 1)
-        known = np.isin(wanted, keys[d - 1])
-        keys[d], tables[d] = keys[d][known], tables[d][known]
-        parents.append(np.searchsorted(keys[d - 1], wanted[known]))
-    rest = []
-    for d in (0, 1, 2):  # what the contexts without counts of their own have seen
-        left = tables[d].copy()
-        np.subtract.at(left, parents[d + 1], tables[d + 1])
-        rest.append(left)
-    # Rows of the result: rest of one-byte contexts, rest of two-byte ones, three-byte contexts.
-    cost = [np.zeros(x.shape, np.float64) for x in (rest[0], rest[1], rest[2], tables[3])]
-    for bit in range(8):
-        split = lambda t: t.reshape(len(t), 1 << bit, 2, 128 >> bit).sum(3)
-        block = lambda s: log_gamma(s[..., 0] + 0.5) + log_gamma(s[..., 1] + 0.5) - log_gamma(s.sum(-1) + 1) - np.log(np.pi)
-        guess = lambda s: (s + 0.5) / (s.sum(-1, keepdims=True) + 1)
-        own, other = [split(t) for t in tables], [split(t) for t in rest]
-        weighted, shares = block(own[3]), [None] * 3
-        for d in (2, 1, 0):
-            below = block(other[d])
-            np.add.at(below, parents[d + 1], weighted)
-            here = block(own[d])
-            weighted = np.logaddexp(here, below) - np.log(2)
-            shares[d] = np.exp(here - np.log(2) - weighted)[..., None]
-        mixed = guess(own[0]) * shares[0]
-        left = 1 - shares[0]
-        for d in (0, 1, 2, 3):
-            deepest = guess(other[d]) if d < 3 else guess(own[3])
-            cost[d] += np.repeat(np.log10(mixed + left * deepest).reshape(len(deepest), 2 << bit), 128 >> bit, 1)
-            if d < 2:
-                up = parents[d + 1]
-                mixed = mixed[up] + left[up] * shares[d + 1] * guess(own[d + 1])
-                left = left[up] * (1 - shares[d + 1])
-            elif d == 2:
-                mixed, left = mixed[parents[3]], left[parents[3]]
-    first = np.cumsum([0, *map(len, cost)])
-    leaf = np.zeros(1 << 24, np.uint16)
-    for d in (1, 2, 3):
-        leaf.reshape(-1, 1 << 8 * d)[:, keys[d]] = first[d] + np.arange(len(keys[d]))
-    return ContextTree(leaf, np.concatenate(cost).astype(np.float32))
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
+
+def byte_costs(counts: DataFrame) -> DataFrame:
+    """(code, cost): log10 probability of the byte in each code after the context in it.
+
+    ``counts`` has (code, n), each code once; those with n = 0 were not seen in training, and their
+    probability comes from the longest context that was.
+    """
+    short = lambda depth: F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context")
+    # From the longest contexts up: how well a context's own counts, and the longer ones, predicted.
+    rows = counts.select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("next"), "n")
+    levels = []
+    for depth in range(DEPTH, -1, -1):
+        if depth < DEPTH:
+            rows = stored(rows.groupBy(short(depth), "next").agg(F.sum("n").alias("n")), "context-counts")
+        gain = F.when(F.col("n") > 0, log_gamma(F.col("n") + PRIOR) - math.lgamma(PRIOR)).otherwise(0.0)
+        nodes = rows.groupBy("context").agg(F.sum("n").alias("all"), F.sum(gain).alias("gain"))
+        nodes = nodes.select("context", "all", (F.col("gain") - log_gamma(F.col("all") + 1.0)).alias("own"))
+        if depth < DEPTH:
+            below = levels[-1][1].groupBy(short(depth)).agg(F.sum("weighted").alias("below"))
+            most, gap = F.greatest("own", "below"), F.abs(F.col("own") - F.col("below"))
+            nodes = nodes.join(below, "context").withColumn("weighted", most + F.log1p(F.exp(-gap)) - math.log(2))
+            nodes = nodes.withColumn("share", F.exp(F.col("own") - math.log(2) - F.col("weighted")))
+        else:
+            nodes = nodes.withColumn("weighted", F.col("own")).withColumn("share", F.lit(1.0))
+        levels.append((rows, stored(nodes.select("context", "all", "weighted", "share"), "context-weights")))
+    # And down again: ``mixed`` is what the shorter contexts give, ``left`` the weight of the longer ones.
+    above = None
+    for depth, (rows, nodes) in enumerate(reversed(levels)):
+        rows = rows.join(nodes.drop("weighted"), "context")
+        if above is None:
+            rows = rows.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "p": F.lit(PRIOR)})
+        else:
+            rows = rows.withColumn("shorter", short(depth - 1)).join(above, ["shorter", "next"])
+        seen, guess = F.col("all") > 0, (F.col("n") + PRIOR) / (F.col("all") + 1)
+        rows = rows.select(
+            "context", "next",
+            F.when(seen, F.col("mixed") + F.col("left") * F.col("share") * guess).otherwise(F.col("mixed")).alias("mixed"),
+            F.when(seen, F.col("left") * (1 - F.col("share"))).otherwise(F.col("left")).alias("left"),
+            F.when(seen, F.col("mixed") + F.col("left") * guess).otherwise(F.col("p")).alias("p"),
+        )
+        if depth < DEPTH:
+            above = stored(rows.withColumnRenamed("context", "shorter"), "context-costs")
+    return rows.select(F.shiftleft("context", 8).bitwiseOR(F.col("next")).alias("code"), F.log10("p").cast("float").alias("cost"))
+
+
+def _contexts(texts: pa.Table) -> pa.Table:
+    """The distinct codes of a group of texts."""
+    found = [np.zeros(0, np.int64)]
+    for batch in texts.to_batches():
+        for _, raw, offsets in text_blocks(batch["text"]):
+            found.append(np.unique(byte_stream(raw, offsets, hash_words(raw, offsets)[1])[0]))
+    codes = np.unique(np.concatenate(found))
+    return pa.table({"part": np.full(len(codes), texts["part"][0].as_py(), np.int64), "code": codes})
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -159,17 +151,26 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where("kind = 0").select("code", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = words.orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas().sort_values("code")
-    tree = grow_tree(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((often.code.to_numpy(np.int64), often.n.to_numpy(np.int64), *tree))
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sent = docs.sparkSession.sparkContext.broadcast((often.code.to_numpy(np.int64), often.n.to_numpy(np.int64)))
+    # Texts are dealt into groups; each group fetches the costs of the contexts that it holds.
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(size // GROUP_BYTES + 1)).alias("part")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", part)
+    asked = stored(texts.groupBy("part").applyInArrow(_contexts, "part long, code long"), "asked-contexts")
+    seen = counts.where("kind = 1").select("code", "n").union(asked.select("code", F.lit(0).cast("long")))
+    costs = asked.join(byte_costs(stored(seen.groupBy("code").agg(F.sum("n").alias("n")), "contexts")), "code")
+
+    def look(texts: pa.Table, costs: pa.Table) -> pa.Table:
         """One row of sums for each text, and one for each of its words that is not a frequent one."""
-        codes, known, leaf, cost = sent.value
-        for batch in batches:
+        codes, known = sent.value
+        order = np.argsort(costs["code"].to_numpy())
+        contexts, cost = costs["code"].to_numpy()[order], costs["cost"].to_numpy()[order]
+        out = []
+        for batch in texts.to_batches():
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for row, raw, offsets in text_blocks(batch["text"]):
                 found, begins = hash_words(raw, offsets)
-                stream, context, starts = byte_stream(raw, offsets, begins)
+                stream, starts = byte_stream(raw, offsets, begins)
                 size = len(offsets) - 1
                 text = np.concatenate([np.repeat(np.arange(size), np.diff(begins)), np.arange(size)])
                 found = np.concatenate([found, np.full(size, END, np.uint64)]).view(np.int64)
@@ -177,10 +178,13 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 hit = codes[place] == found if len(codes) else np.zeros(len(found), bool)
                 n = known[place[hit]]
                 own = ids[row : row + size]
-                spelt = np.add.reduceat(cost[leaf[context], stream].astype(float), starts[:-1])
+                order = np.argsort(stream)  # searching in order is several times faster
+                each = np.empty(len(stream))
+                each[order] = cost[np.searchsorted(contexts, stream[order])]
+                spelt = np.add.reduceat(each, starts[:-1])
                 rare, times = np.unique(np.stack([text[~hit], found[~hit]]), axis=1, return_counts=True) if (~hit).any() else (np.zeros((2, 0), int), np.zeros(0, int))
                 none = np.zeros(len(times))
-                yield pa.RecordBatch.from_pydict({
+                out.append(pa.table({
                     "doc_id": np.concatenate([own, own[rare[0]]]).astype(np.int64),
                     "code": np.concatenate([own.astype(np.int64), rare[1]]),
                     "times": np.concatenate([np.zeros(size, int), times]),
@@ -189,10 +193,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                     "base": np.concatenate([np.bincount(text[hit], np.log10(n + 1.0), size), none]),
                     "spelt": np.concatenate([spelt, none]),
                     "size": np.concatenate([np.diff(starts), none.astype(int)]),
-                })
+                }))
+        return pa.concat_tables(out)
 
     kinds = "doc_id long, code long, times long, tokens long, known long, base double, spelt double, size long"
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look, kinds)
+    rows = texts.groupBy("part").cogroup(costs.groupBy("part")).applyInArrow(look, kinds)
     joined = rows.join(words, "code", "left")
     sums = joined.groupBy("doc_id").agg(
         F.sum("tokens").alias("n_tokens"),
