@@ -1,9 +1,8 @@
 """Find passages of benchmark items in training texts, also where words were changed.
 
-Runs of three words are the seeds. Of each few neighbouring seeds of an item only the one that is
-rarest in the corpus counts, so any short stretch left unchanged still gives a hit while common
-phrases give none. Around the hits, Smith-Waterman alignment of the words scores how much of the
-item a passage repeats.
+Runs of three words are the seeds: any three neighbouring words left unchanged give a hit. Around
+the hits, Smith-Waterman alignment of the words scores how much of the item a passage repeats.
+Passages that hold too few of the item's words to reach the score are not aligned.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from streamfold.llm.lookup import in_set, texts_of
 from streamfold.llm.words import hash_words, shingles, text_blocks
 
 SEED = 3  # words in a seed
-NEIGHBOURS = 4  # seeds of an item of which the rarest counts
 LEAST = 0.5  # share of an item's words that a passage must repeat, less its changes
 
 
@@ -77,11 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataF
     spark = docs.sparkSession
     known = seeds(items, "item_id").checkpoint()
     hits = seeds(docs, "doc_id").where(in_set(spark, known.select("seed"), F.col("seed"))).checkpoint()
-    often = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    ranked = known.join(often, "seed")  # seeds that no document holds find nothing
-    ahead = Window.partitionBy("item_id").orderBy("at").rangeBetween(0, NEIGHBOURS - 1)
-    rare = ranked.select("item_id", F.min(F.struct("n", "at", "seed")).over(ahead).alias("x")).distinct()
-    met = hits.join(rare.select("item_id", "x.seed", F.col("x.at").alias("place")), "seed")
+    met = hits.join(known.withColumnRenamed("at", "place"), "seed")
     # Hits on nearly the same diagonal belong to one passage.
     length = known.groupBy("item_id").agg((F.max("at") + SEED).alias("length"))
     met = met.join(length, "item_id").select("doc_id", "item_id", "length", (F.col("at") - F.col("place")).alias("shift"))
@@ -101,6 +95,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataF
         out = []
         for row, (x, y, a, b) in enumerate(zip(text, item, start.to_pylist(), end.to_pylist())):
             passage, words = (hash_words(raw, o)[0] for v in (x, y) for _, raw, o in text_blocks(pa.array([v.as_py()])))
+            if np.isin(words, passage[a:b]).sum() < least * len(words):  # no alignment scores more than this
+                out.append(None)
+                continue
             best, first, last = align(passage[a:b], words)
             out.append({"score": best / max(len(words), 1), "start": a + first, "end": a + last})
         return pa.array(out, pa.struct([("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
