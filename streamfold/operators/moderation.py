@@ -58,6 +58,30 @@ def block_asof(messages: DataFrame, valid_blocks: DataFrame,
     )
 
 
+def as_applied(actions: DataFrame, progress: DataFrame, bucket_reports: int = 100_000) -> DataFrame:
+    """Actions with ``arrival`` set to the moment when the filter's copy of their topic had them.
+
+    ``progress`` holds reports (ts, topic, partition, applied_up_to). An action counts from the
+    first report that reaches its offset; actions that no report reaches were never seen and go.
+    Reports are searched in buckets of positions, about ``bucket_reports`` reports to each.
+    """
+    low, high, count = progress.agg(F.min("applied_up_to"), F.max("applied_up_to"), F.count("*")).first()
+    width = ((high or 0) - (low or 0)) // (count // bucket_reports + 1) + 1
+    reports = progress.select("topic", "partition", F.col("applied_up_to").alias("_position"), F.col("ts").alias("_ts"))
+    both = actions.withColumn("_position", F.col("offset")).unionByName(reports, allowMissingColumns=True)
+    both = both.withColumn("_part", F.floor(F.col("_position") / width))
+    place = ["topic", "partition", "_part"]
+    within = Window.partitionBy(*place).orderBy(F.desc("_position"))
+    beyond = Window.partitionBy("topic", "partition").orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    later = both.groupBy(*place).agg(F.min("_ts").alias("_first")).select(*place, F.min("_first").over(beyond).alias("_later"))
+    found = both.withColumn("_here", F.min("_ts").over(within)).where(F.col("offset").isNotNull()).join(later, place)
+    return (
+        found.withColumn("arrival", F.least("_here", "_later"))
+        .where(F.col("arrival").isNotNull())
+        .select(*actions.columns)
+    )
+
+
 def dictionary_intervals(valid_censors: DataFrame, owner: str = GLOBAL_OWNER) -> DataFrame:
     """Arrival intervals during which each entry key is in ``owner``'s dictionary.
 

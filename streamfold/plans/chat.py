@@ -433,21 +433,16 @@ def approx_content_length_quantiles(spark: SparkSession, tables_dir: str,
              F.col("_q")[1].cast("double").alias("p90"), F.col("_q")[2].cast("double").alias("p99"))
 
 
-def moderate_with_lagging_state(spark: SparkSession, tables_dir: str,
-                                replica_lag_seconds: float = 1.0) -> DataFrame:
-    """Moderate as a live filter does when it reads state from asynchronously updated replicas.
+def moderate_with_lagging_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moderate as the live filter did, reading state from asynchronously updated replicas.
 
-    A block or censor action becomes visible to the filter only ``replica_lag_seconds`` after
-    it reaches the log, so messages arriving within that window are still judged by the older
-    state. With a lag of zero this is :func:`moderate_messages`.
+    A block or censor action counts from the first report in ``replica_progress`` by which the
+    filter's copy had applied it, so messages that arrived before are judged by the older state.
     """
-    recs = _records(spark, tables_dir)
-    lag = F.make_dt_interval(secs=F.lit(replica_lag_seconds))
+    recs, progress = _records(spark, tables_dir), table(spark, tables_dir, "replica_progress")
     msgs = decode.chat_messages(recs, dedupe=False)
-    blocks = decode.valid_block_actions(decode.block_actions(recs)).withColumn(
-        "arrival", F.col("arrival") + lag)
-    censors = decode.valid_censor_actions(decode.censor_actions(recs)).withColumn(
-        "arrival", F.col("arrival") + lag)
+    blocks = moderation.as_applied(decode.valid_block_actions(decode.block_actions(recs)), progress)
+    censors = moderation.as_applied(decode.valid_censor_actions(decode.censor_actions(recs)), progress)
     return delivered(moderation.moderate(msgs, blocks, censors))
 
 

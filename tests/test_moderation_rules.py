@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from streamfold.operators import decode, moderation, state
@@ -158,3 +162,16 @@ def test_invalid_actions_change_nothing_and_are_listed(spark):
     assert listed.count() == 5
     assert decode.valid_block_actions(decode.block_actions(recs)).count() == 0
     assert decode.valid_censor_actions(decode.censor_actions(recs)).where(F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("bucket_reports", [100_000, 5])
+def test_actions_count_from_the_report_that_reaches_them(spark, bucket_reports):
+    pick = random.Random(3)
+    start = dt.datetime(2026, 3, 2)
+    reports = [(start + dt.timedelta(seconds=60 * k), "t", k % 2, max(-1, 10 * k - pick.choice([5, 20, 300]))) for k in range(60)]
+    acts = [("t", p, o, start) for p in (0, 1, 2) for o in range(0, 640, 7)]
+    got = moderation.as_applied(
+        spark.createDataFrame(acts, "topic string, partition int, offset long, arrival timestamp"),
+        spark.createDataFrame(reports, "ts timestamp, topic string, partition int, applied_up_to long"), bucket_reports)
+    expected = {(p, o): min(seen) for _, p, o, _ in acts if (seen := [ts for ts, _, q, upto in reports if q == p and upto >= o])}
+    assert {(r.partition, r.offset): r.arrival for r in got.collect()} == expected
