@@ -29,14 +29,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into blocks: (first row, bytes, offsets of its texts in those bytes)."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column and the offsets of its texts in them; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
-        return
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, ends, data = column.buffers()
     offsets = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text column into blocks: (first row, bytes, offsets of its texts in those bytes)."""
+    raw, offsets = text_bytes(column)
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
@@ -45,15 +51,15 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
         row = stop
 
 
-def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a block of texts.
+def hash_words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a block of texts; ``between`` marks the bytes that separate words.
 
     Returns the hashes in reading order and, for each text, where its words begin (one entry
     more than there are texts). Empty texts have no words.
     """
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[raw]
+    inside = ~between[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < len(raw)]
