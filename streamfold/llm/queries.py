@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.llm import bpe, decontamination, language, language_model, quality_classifier, quality_rules, secrets, sharding, similarity, toxicity
+from streamfold.llm import bpe, collocations, decontamination, language, language_model, pages, quality_classifier, quality_rules
+from streamfold.llm import secrets, sharding, similarity, toxicity
 from streamfold.llm.samples import labelled_texts
 from streamfold.sources.tables import table
 
@@ -83,3 +84,13 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held = table(spark, tables_dir, "documents"), held_out(7, 2)
     scored = language_model.score(docs, docs.where(~held))
     return scored.select("doc_id", held.alias("held_out"), *scored.columns[1:])
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every stored web page."""
+    return pages.extract(table(spark, tables_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best, over all documents."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
