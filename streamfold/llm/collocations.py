@@ -23,7 +23,8 @@ from streamfold.llm.words import LOWER, hash_words, shingles, text_blocks, text_
 
 SHARED = 2  # words that neighbouring chunks share; phrases may have one more
 SPACING = 32  # words in a chunk, on average
-GROUP_BYTES = 8 << 20  # dictionary text whose phrases are added up together in a task
+GROUP_BYTES = 12 << 20  # dictionary text whose phrases are added up together in a task
+ROWS = 1 << 17  # rows a task passes on at a time
 
 BREAK = np.zeros(256, dtype=bool)  # ends a piece, which no phrase crosses
 BREAK[[10, 11, 12, 13, *b".,;:!?"]] = True
@@ -86,19 +87,25 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][begins], np.add.reduceat(counts[order], begins), which
 
 
-def _phrases(chunks: pa.Table) -> pa.RecordBatch:
-    """Rows (lang, head, tail, n) that add up to the counts of all phrases of up to three words.
+def _phrases(chunks: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Rows (head, tail, n) that add up to the counts of all phrases of up to three words.
 
     Each place gives its pair of words as head and the third as tail, null if the piece ends
-    before. Single words are heads without a tail, and an empty head counts all words.
+    before. Single words are heads without a tail, and an empty head counts all words. Heads begin
+    with the language and a tab. Rows are in alphabetical order, in which they compress best.
     """
     chunks = chunks.combine_chunks()
     raw, offsets = text_bytes(chunks["chunk"].chunk(0))
     begins, ends = word_bounds(raw, offsets)
-    words = cut_out(raw, begins, ends).dictionary_encode()
-    ids, size = words.indices.to_numpy().astype(np.int64) + 1, len(words.dictionary) + 1
+    letters = np.concatenate([[0], np.cumsum(ends - begins)])
+    words = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(letters), pa.py_buffer(raw[~BETWEEN[raw]])).dictionary_encode()
+    order = pc.sort_indices(words.dictionary)
+    known, size = words.dictionary.take(order), len(order) + 1
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(1, size)
+    ids = rank[words.indices.to_numpy()]
     chunk = np.searchsorted(offsets, begins, "right") - 1
-    piece = np.concatenate([[0], np.cumsum(BREAK[raw])])[begins]
+    piece = np.searchsorted(np.flatnonzero(BREAK[raw]), begins)
     joined = np.append((piece[1:] == piece[:-1]) & (chunk[1:] == chunk[:-1]), False)
     second = np.where(joined, np.append(ids[1:], 0), 0)
     third = np.where(joined, np.append(second[1:], 0), 0)
@@ -107,25 +114,31 @@ def _phrases(chunks: pa.Table) -> pa.RecordBatch:
     own = chunks["final"].to_numpy()[chunk] | (left > SHARED)
     langs = chunks["lang"].combine_chunks().dictionary_encode()
     lang, n = langs.indices.to_numpy().astype(np.int64)[chunk[own]], chunks["n"].to_numpy()[chunk[own]]
-    kinds = len(langs.dictionary)
-    pairs, pair_counts, pair = _totals((ids[own] * kinds + lang) * size + second[own], n)
-    runs, run_counts, _ = _totals(pair * size + third[own], n)
+    ids, second, third = ids[own], second[own], third[own]
+    del words, letters, begins, ends, chunk, piece, joined, left, own
+
+    pairs, pair_counts, pair = _totals((lang * size + ids) * size + second, n)
+    runs, run_counts, _ = _totals(pair * size + third, n)
+    del lang, n, ids, second, third, pair
     singles, single_counts, _ = _totals(pairs // size, pair_counts)
-    totals, total_counts, _ = _totals(singles % kinds, single_counts)
-    word = lambda codes: words.dictionary.take(pa.array(codes - 1, mask=codes == 0))
-    of_run = pairs[runs // size]
-    whole = of_run % size > 0  # the others are words that end a piece, counted as single words
-    of_run, runs, run_counts = of_run[whole], runs[whole], run_counts[whole]
-    none = pa.nulls(len(singles) + len(totals), pa.large_string())
-    return pa.RecordBatch.from_pydict({
-        "lang": langs.dictionary.take(pa.array(np.concatenate([of_run // size % kinds, singles % kinds, totals]))),
-        "head": pa.concat_arrays([
-            pc.binary_join_element_wise(word(of_run // size // kinds), word(of_run % size), pa.scalar(" ", pa.large_string())),
-            word(singles // kinds), pa.array([""] * len(totals), pa.large_string()),
-        ]).cast(pa.string()),
-        "tail": pa.concat_arrays([word(runs % size), none]).cast(pa.string()),
-        "n": np.concatenate([run_counts, single_counts, total_counts]),
-    })
+    totals, total_counts, _ = _totals(singles // size, single_counts)
+    whole = pairs[runs // size] % size > 0  # the others are words that end a piece, counted as single words
+    heads = np.concatenate([pairs[runs[whole] // size], singles * size, totals * size * size])
+    tails = np.concatenate([runs[whole] % size, np.zeros(len(singles) + len(totals), np.int64)])
+    counts = np.concatenate([run_counts[whole], single_counts, total_counts])
+
+    word = lambda codes, values=known: values.take(pa.array(codes - 1, mask=codes == 0))
+    text = lambda value: pa.scalar(value, pa.large_string())
+    following = pc.binary_join_element_wise(text(""), known, text(" "))
+    opening = pc.binary_join_element_wise(langs.dictionary.cast(pa.large_string()), text(""), text("\t"))
+    for at in range(0, len(heads), ROWS):
+        head, tail = heads[at : at + ROWS], tails[at : at + ROWS]
+        parts = [opening.take(pa.array(head // size // size)), word(head // size % size), word(head % size, following)]
+        yield pa.RecordBatch.from_pydict({
+            "head": pc.binary_join_element_wise(*(part.fill_null("") for part in parts), text("")).cast(pa.string()),
+            "tail": word(tail).cast(pa.string()),
+            "n": counts[at : at + ROWS],
+        })
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +147,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(batch)
         size += batch["chunk"].nbytes
         if size > GROUP_BYTES:
-            yield _phrases(pa.Table.from_batches(held))
+            yield from _phrases(pa.Table.from_batches(held))
             held, size = [], 0
     if size:
-        yield _phrases(pa.Table.from_batches(held))
+        yield from _phrases(pa.Table.from_batches(held))
+    pa.default_memory_pool().release_unused()
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -148,13 +162,15 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_chunks, "lang string, chunk string, final boolean")
     dictionary = chunks.groupBy("lang", "chunk", "final").agg(F.count("*").alias("n"))
-    runs = dictionary.mapInArrow(_count, "lang string, head string, tail string, n long").repartition("lang", "head")
+    runs = dictionary.mapInArrow(_count, "head string, tail string, n long").repartition("head")
     # With the column ``tails`` both sums read the same columns, so Spark shuffles them once.
-    heads = runs.groupBy("lang", "head").agg(F.sum("n").alias("n"), F.count("tail").alias("tails"))
-    heads = heads.where((F.col("n") >= least) | (F.col("head") == "")).select("lang", F.col("head").alias("phrase"), "n", "tails")
-    longer = runs.groupBy("lang", "head", "tail").agg(F.sum(F.when(F.col("tail").isNotNull(), F.col("n"))).alias("n"))
-    longer = longer.where(F.col("n") >= least).select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "n", F.lit(0).cast("long"))
-    return stored(heads.union(longer), "phrase-counts").drop("tails")
+    heads = runs.groupBy("head").agg(F.sum("n").alias("n"), F.count("tail").alias("tails"))
+    heads = heads.where((F.col("n") >= least) | F.col("head").endswith("\t")).select("head", "n", "tails")
+    longer = runs.groupBy("head", "tail").agg(F.sum(F.when(F.col("tail").isNotNull(), F.col("n"))).alias("n"))
+    longer = longer.where(F.col("n") >= least).select(F.concat_ws(" ", "head", "tail").alias("head"), "n", F.lit(0).cast("long"))
+    phrase = F.substring_index("head", "\t", -1)
+    lang = F.expr("left(head, length(head) - length(substring_index(head, '\t', -1)) - 1)")
+    return stored(heads.union(longer).select(lang.alias("lang"), phrase.alias("phrase"), "n", "tails"), "phrase-counts").drop("tails")
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2000, covered: int = 50) -> DataFrame:
