@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 LEAST_PAGES = 10  # pages of a host that must hold a branch before its importance counts
 LEAST_IMPORTANCE = 0.5
+SPREAD = 64  # tasks that may share the pages of one host
 PRESENTATION = 0.9  # to the power of the number of presentations: the weight of a branch's texts
 
 # Elements that hold no article text, and words in classes, ids and roles that say the same.
@@ -219,5 +220,8 @@ def extract(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     poor = branch_importance(pages.select("host", "html")).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     noise = poor.groupBy("host").agg(F.collect_list("branch").alias("noise"))
-    texts = pages.join(noise, "host", "left").select("page_id", "url", extracted("html", "noise").alias("text"))
+    # A host may have a large share of all pages: they are dealt out, and its branches repeated for each share.
+    noise = noise.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("url", "page_id"), F.lit(SPREAD)).cast("int"))
+    texts = pages.join(noise, ["host", "share"], "left").select("page_id", "url", extracted("html", "noise").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
