@@ -1,115 +1,112 @@
 """Moderation over the three live chat topics, with state carried across micro-batches.
 
-Each micro-batch is judged with the batch algorithm: the state left by earlier batches is put
-in front of the batch as actions that precede everything in it, then the batch's own actions
-and messages are taken in arrival order. After the batch, its outputs and the new state are
-written under the batch id with overwrite, so a retried batch changes nothing. Block and
-dictionary state never expire: an action affects only messages processed after it.
+A message must be judged by every action that arrived before it, but sources run ahead of each other:
+a micro-batch may hold messages whose actions come later. Times never fall within a topic partition, so
+once every partition of the action topics was read beyond a message's arrival, nothing can change its
+verdict. Until then the message waits. The result does not depend on how records are split into
+micro-batches. Actions that every message still to come must see are kept as the last one of each pair
+or word, later ones in full; they never expire.
+
+Outputs and state are written under the batch id with overwrite, so a retried batch changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.functions.text import fold_case
 from streamfold.operators import decode, moderation
-from streamfold.operators.state import with_word_key
 from streamfold.plans.chat import DELIVERED_COLUMNS, delivered
-from streamfold.session import prepare, scratch_dir, utc_instant
-from streamfold.streaming.common import (
-    read_batches,
-    read_version,
-    record_stream,
-    run_until_caught_up,
-    schema_columns,
-    write_batch,
-    write_version,
-)
-
-# State rows from earlier batches take this arrival time, so they sort before the batch.
-BEFORE_EVERYTHING = dt.datetime(1970, 1, 1, 0, 0, 0)
-
-BLOCK_STATE_SCHEMA = ("owner string, blocked_id string, action string, event_time bigint, "
-                      "topic string, partition int, offset bigint, arrival timestamp, batch_id bigint")
-DICT_STATE_SCHEMA = ("owner string, word string, action string, event_time bigint, "
-                     "topic string, partition int, offset bigint, arrival timestamp, batch_id bigint")
+from streamfold.session import prepare, scratch_dir
+from streamfold.sources.records import ARRIVAL_ORDER
+from streamfold.streaming.common import latest_version, read_batches, record_stream, run_until_caught_up, write_batch
+from streamfold.streaming.progress import POSITIONS_SCHEMA, VersionedTable, advanced, new_records
+
+# Partitions of the source topics. Messages wait until each partition of actions was read far enough.
+SOURCE_PARTITIONS = {decode.MESSAGES: 12, decode.BLOCKED_USERS: 12, decode.CENSOR_ACTIONS: 1}
+
+COORDINATES = "topic string, partition int, offset bigint, arrival timestamp"
+MESSAGES_SCHEMA = f"{COORDINATES}, record_key string, id string, sender string, recipient string, content string, event_time bigint"
+BLOCKS_SCHEMA = f"{COORDINATES}, owner string, blocked_id string, action string"
+CENSORS_SCHEMA = f"{COORDINATES}, owner string, word string, action string"
 DELIVERED_SCHEMA = ("partition int, offset bigint, key string, id string, sender string, "
                     "recipient string, content string, event_time bigint")
-REJECT_SCHEMA = "topic string, partition int, offset bigint, record_key string, raw_value string"
 HOURLY_SCHEMA = "hour timestamp, recipient string, n_delivered bigint, n_masked bigint"
 
 
-def _fold(prev: DataFrame, batch: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Last action per key over the previous state and this batch, later batches winning."""
-    own = [c for c in prev.columns if c != "batch_id"]
-    rows = prev.unionByName(batch.select(*own).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    cols = [c for c in rows.columns if c not in keys]
-    order = F.struct("batch_id", "arrival", "topic", "partition", "offset")
-    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("last"))
-    return last.select(*keys, *[F.col(f"last.{c}").alias(c) for c in cols])
+def _compacted(actions: DataFrame, keys: list[Column], settled: Column) -> DataFrame:
+    """Actions without those that no later message can see: of the settled ones, the last per key stays."""
+    last = actions.where(settled).groupBy(*keys).agg(F.max_by(F.struct(*actions.columns), F.struct(*ARRIVAL_ORDER)).alias("last"))
+    return actions.where(~settled).unionByName(last.select("last.*"))
 
 
-def _as_prior(state: DataFrame) -> DataFrame:
-    return state.drop("batch_id").withColumn("arrival", utc_instant(BEFORE_EVERYTHING))
+def _hourly(judged: DataFrame) -> DataFrame:
+    return judged.groupBy(F.date_trunc("hour", "arrival").alias("hour"), "recipient").agg(
+        F.count("*").alias("n_delivered"),
+        F.count_if(F.col("content_after") != F.col("content")).alias("n_masked"),
+    )
 
 
 class ModerationStream:
     """Per-batch handler; ``root`` holds delivered, rejects, hourly and state folders."""
 
-    def __init__(self, root: str):
-        self.root = root
-        self.delivered = f"{root}/delivered"
-        self.rejects = f"{root}/rejects"
-        self.hourly = f"{root}/hourly"
-        self.block_state = f"{root}/state/blocks"
-        self.dict_state = f"{root}/state/dictionary"
+    def __init__(self, root: str, source_partitions: dict[str, int]):
+        self.delivered, self.rejects, self.hourly = f"{root}/delivered", f"{root}/rejects", f"{root}/hourly"
+        self.source_partitions = source_partitions
+        self.positions = VersionedTable(f"{root}/state/positions", POSITIONS_SCHEMA)
+        self.waiting = VersionedTable(f"{root}/state/waiting", MESSAGES_SCHEMA)
+        self.blocks = VersionedTable(f"{root}/state/blocks", BLOCKS_SCHEMA)
+        self.censors = VersionedTable(f"{root}/state/dictionary", CENSORS_SCHEMA)
+
+    def read_until(self, positions: DataFrame, *topics: str) -> Column:
+        """Whether a row arrived before all that is still to come of some topics."""
+        known = positions.where(F.col("topic").isin(list(topics)))
+        read, micros = known.agg(F.count("*"), F.unix_micros(F.min("seen_until"))).first()
+        if read < sum(self.source_partitions[topic] for topic in topics):
+            return F.lit(False)  # a partition was never read
+        return F.col("arrival") < F.timestamp_micros(F.lit(micros))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prepare(spark)
-        prev_blocks = read_version(spark, self.block_state, batch_id - 1, BLOCK_STATE_SCHEMA)
-        prev_dict = read_version(spark, self.dict_state, batch_id - 1, DICT_STATE_SCHEMA)
-
-        recs = batch.persist()
-        msgs = decode.chat_messages(recs)
-        blocks = decode.valid_block_actions(decode.block_actions(recs))
-        censors = decode.valid_censor_actions(decode.censor_actions(recs))
-
-        judged = moderation.moderate(
-            msgs,
-            _as_prior(prev_blocks).unionByName(blocks, allowMissingColumns=True),
-            _as_prior(prev_dict).unionByName(censors, allowMissingColumns=True),
-        )
-        out = judged.where(~F.col("blocked")).persist()
+        spark = prepare(batch.sparkSession)
+        before = self.positions.read(spark, batch_id - 1)
+        records = new_records(batch, before).persist()
+        self.positions.write(advanced(before, records), batch_id)
+        columns = lambda table: [field.name for field in table.read(spark, -1).schema]
+        messages = self.waiting.read(spark, batch_id - 1).unionByName(decode.chat_messages(records)).persist()
+        blocks = decode.valid_block_actions(decode.block_actions(records)).select(*columns(self.blocks))
+        blocks = self.blocks.read(spark, batch_id - 1).unionByName(blocks).persist()
+        censors = decode.valid_censor_actions(decode.censor_actions(records)).select(*columns(self.censors))
+        censors = self.censors.read(spark, batch_id - 1).unionByName(censors).persist()
+
+        now = self.positions.read(spark, batch_id)
+        ready = self.read_until(now, decode.BLOCKED_USERS, decode.CENSOR_ACTIONS)
+        out = moderation.moderate(messages.where(ready), blocks, censors).where(~F.col("blocked")).persist()
         write_batch(delivered(out), self.delivered, batch_id)
-        hourly = out.groupBy(F.date_trunc("hour", "arrival").alias("hour"), "recipient").agg(
-            F.count("*").alias("n_delivered"),
-            F.count_if(F.col("content_after") != F.col("content")).alias("n_masked"),
-        )
-        write_batch(hourly, self.hourly, batch_id)
-        write_batch(decode.malformed_chat_records(recs), self.rejects, batch_id)
-        write_version(_fold(prev_blocks, blocks, ["owner", "blocked_id"], batch_id),
-                      self.block_state, batch_id)
-        write_version(_fold_dictionary(prev_dict, censors, batch_id), self.dict_state, batch_id)
-        out.unpersist()
-        recs.unpersist()
-
-
-def _fold_dictionary(prev: DataFrame, censors: DataFrame, batch_id: int) -> DataFrame:
-    """Last censor action per (owner, entry key) over the previous state and this batch."""
-    folded = _fold(with_word_key(prev), with_word_key(censors), ["owner", "word_key"], batch_id)
-    return folded.select(*schema_columns(DICT_STATE_SCHEMA))
+        write_batch(_hourly(out), self.hourly, batch_id)
+        write_batch(decode.malformed_chat_records(records), self.rejects, batch_id)
+        self.waiting.write(messages.where(~ready), batch_id)
+        settled = ready & self.read_until(now, decode.MESSAGES)
+        self.blocks.write(_compacted(blocks, [F.col("owner"), F.col("blocked_id")], settled), batch_id)
+        self.censors.write(_compacted(censors, [F.col("owner"), fold_case(F.col("word"))], settled), batch_id)
+        for held in (out, records, messages, blocks, censors):
+            held.unpersist()
+
+    def rest(self, spark: SparkSession) -> DataFrame:
+        """Verdicts on the messages that still wait, if no more actions come before them."""
+        version = latest_version(spark, self.censors.root)
+        version = -1 if version is None else version
+        tables = (table.read(spark, version) for table in (self.waiting, self.blocks, self.censors))
+        return moderation.moderate(*tables).where(~F.col("blocked"))
 
 
 def run(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1,
-        restarts: int = 1) -> ModerationStream:
+        restarts: int = 1, source_partitions: dict[str, int] = SOURCE_PARTITIONS) -> ModerationStream:
     """Run the moderation stream over ``source`` until caught up, then again ``restarts`` times.
 
     Every run resumes from the same checkpoint, as a stopped and restarted job does.
     """
-    handler = ModerationStream(root)
+    handler = ModerationStream(root, source_partitions)
     for _ in range(1 + restarts):
         stream = record_stream(spark, source, max_files_per_trigger)
         stream = stream.where(F.col("topic").isin(list(decode.CHAT_TOPICS)))
@@ -118,17 +115,14 @@ def run(spark: SparkSession, source: str, root: str, max_files_per_trigger: int
 
 
 def delivered_output(spark: SparkSession, handler: ModerationStream) -> DataFrame:
-    """Everything the stream delivered, one row per message record."""
-    return read_batches(spark, handler.delivered, DELIVERED_SCHEMA).dropDuplicates(["partition", "offset"]) \
-        .select(*DELIVERED_COLUMNS)
+    """All delivered messages once the input has ended: those written, and those that waited to the end."""
+    return read_batches(spark, handler.delivered, DELIVERED_SCHEMA).select(*DELIVERED_COLUMNS).unionByName(delivered(handler.rest(spark)))
 
 
 def hourly_output(spark: SparkSession, handler: ModerationStream) -> DataFrame:
-    """Final delivered and masked counts per (hour, recipient), summed over batches."""
-    return read_batches(spark, handler.hourly, HOURLY_SCHEMA).groupBy("hour", "recipient").agg(
-        F.sum("n_delivered").cast("bigint").alias("n_delivered"),
-        F.sum("n_masked").cast("bigint").alias("n_masked"),
-    )
+    """Delivered and masked messages per (hour, recipient) once the input has ended."""
+    counts = read_batches(spark, handler.hourly, HOURLY_SCHEMA).unionByName(_hourly(handler.rest(spark)))
+    return counts.groupBy("hour", "recipient").agg(F.sum("n_delivered").alias("n_delivered"), F.sum("n_masked").alias("n_masked"))
 
 
 def moderate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
