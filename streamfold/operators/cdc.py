@@ -114,6 +114,25 @@ def apply_changes(changes: DataFrame, columns) -> DataFrame:
     )
 
 
+def differences(source: DataFrame, copy: DataFrame, name: str, columns) -> DataFrame:
+    """Rows that a table and its copy do not share: table_name, id, status and differing.
+
+    ``status`` is missing (only in the source), surplus (only in the copy) or different; ``differing``
+    then lists the unequal columns. Null equals null. Copies carry whole milliseconds, so the source's
+    times are cut to them.
+    """
+    names = [column for column, _, _ in columns if column != "id"]
+    cut = {column: F.date_trunc("millisecond", column).cast("timestamp_ntz") for column, _, is_millis in columns if is_millis}
+    left = source.withColumns(cut).select(F.col("id").cast("long"), F.struct(*names).alias("_source"))
+    right = copy.select(F.col("id").cast("long"), F.struct(*names).alias("_copy"))
+    unequal = [F.when(~F.col(f"_source.{n}").eqNullSafe(F.col(f"_copy.{n}")), F.lit(n)) for n in names]
+    status = F.when(F.col("_copy").isNull(), "missing").when(F.col("_source").isNull(), "surplus").otherwise("different")
+    both = left.join(right, "id", "full").select(
+        F.lit(name).alias("table_name"), "id", status.alias("status"), F.concat_ws(",", *unequal).alias("differing"))
+    return both.where("status <> 'different' or differing <> ''").withColumn(
+        "differing", F.when(F.col("status") == "different", F.col("differing")))
+
+
 def deleted_keys(changes: DataFrame) -> DataFrame:
     """Ids whose last event is a delete, with that event's lsn (kept to stop late revivals)."""
     last = changes.groupBy("id").agg(F.max_by(F.struct("op", "lsn"), F.struct(*_ORDER)).alias("last"))

@@ -29,7 +29,7 @@ BLOCK_ACTIONS = ("block", "unblock")
 CENSOR_ACTIONS_ACCEPTED = ("add", "remove")
 
 # RFC 3339 date-time: date, 'T', time with an optional fraction, then 'Z' or a numeric offset.
-RFC3339 = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-4]):([0-5]\d))\z"
+RFC3339 = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
 
 
 def _value_text() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.asof import asof_last, running_sum
@@ -71,24 +71,46 @@ def producer_runs(messages: DataFrame) -> DataFrame:
     it; earlier messages belong to no run. Columns: source, run_start, n_records, n_ids,
     max_id, run_end.
     """
+    return owned_messages(messages).groupBy("source", "run_start").agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct("id").alias("n_ids"),
+        F.max("id").alias("max_id"),
+        F.max("event_time").alias("run_end"),
+    )
+
+
+def owned_messages(messages: DataFrame) -> DataFrame:
+    """Messages that belong to a producer run: source, event_time, id and run_start."""
     timed = messages.where(F.col("event_time").isNotNull())
     starts = timed.where(F.col("id") == 1).select("source", "event_time").distinct()
-    order = ["event_time"]
-    owned = asof_last(
+    return asof_last(
         timed.select("source", "event_time", "id"),
         starts,
         ["source"],
-        order,
+        ["event_time"],
         F.col("event_time"),
         "run_start",
         time_col="event_time",
     ).where(F.col("run_start").isNotNull())
-    return owned.groupBy("source", "run_start").agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct("id").alias("n_ids"),
-        F.max("id").alias("max_id"),
-        F.max("event_time").alias("run_end"),
-    )
+
+
+def lost_ids(messages: DataFrame, ids_per_part: int = 1_000_000) -> DataFrame:
+    """Unbroken ranges of ids from 1 to each run's largest that no message of the run has.
+
+    Columns: source, run_start, first_id, last_id, n_ids. A gap is found between neighbouring ids, so its
+    length costs nothing. Runs are searched in parts of ``ids_per_part`` ids; what a part's first id
+    follows on is the largest id of the parts before it.
+    """
+    run = ["source", "run_start"]
+    ids = owned_messages(messages).where("id >= 1").select(*run, "id").distinct()
+    ids = ids.withColumn("_part", F.floor(F.col("id") / ids_per_part))
+    earlier = Window.partitionBy(*run).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    last = ids.groupBy(*run, "_part").agg(F.max("id").alias("_last"))
+    last = last.select(*run, "_part", F.coalesce(F.max("_last").over(earlier), F.lit(0)).alias("_carried"))
+    before = F.lag("id").over(Window.partitionBy(*run, "_part").orderBy("id"))
+    joined = ids.withColumn("_before", before).join(last, [*run, "_part"])
+    first, end = F.coalesce("_before", "_carried") + 1, F.col("id") - 1
+    return joined.select(*run, first.alias("first_id"), end.alias("last_id"), (end - first + 1).alias("n_ids")).where("n_ids > 0")
 
 
 def log_duplicates(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ never masked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.text import mask_flags, mask_positions, token_key, tokens
@@ -265,3 +265,33 @@ def outcome_of(judged: DataFrame) -> DataFrame:
         .when(F.col("n_masked") > 0, F.lit("censored"))
         .otherwise(F.lit("forwarded")),
     )
+
+
+def word_usage(valid_censors: DataFrame, judged: DataFrame, end: Column, owner: str = GLOBAL_OWNER) -> DataFrame:
+    """Per word that ``owner`` ever banned: days in force up to ``end`` and delivered messages it masked."""
+    acts = with_word_key(valid_censors.where(F.col("owner") == owner))
+    until = F.coalesce(F.lead("arrival").over(Window.partitionBy("word_key").orderBy(*ARRIVAL_ORDER)), end)
+    # From one add to the next action the word is in force, whether or not that is another add.
+    added = acts.withColumn("_micros", F.unix_micros(until) - F.unix_micros("arrival")).where(F.col("action") == "add")
+    periods = added.groupBy("word_key").agg((F.sum("_micros") / (86_400 * 1e6)).alias("days_in_force"))
+    masked = judged.where(~F.col("blocked")).select(F.explode(F.array_distinct("masked_keys")).alias("word_key"))
+    counts = masked.groupBy("word_key").agg(F.count("*").alias("n_messages"))
+    return periods.join(counts, "word_key", "left").fillna(0, ["n_messages"])
+
+
+def ban_candidates(judged: DataFrame, dictionary: DataFrame, owner: str = GLOBAL_OWNER) -> DataFrame:
+    """Words of blocked messages that are not banned: word, n_blocked, n_messages and lift.
+
+    Lift is a word's share of the blocked messages over its share of all messages.
+    """
+    words = F.array_distinct(F.transform(tokens(F.col("content")), token_key))
+    # Every message also counts for the empty word, which gives the totals; no real word is empty.
+    words = F.array_union(words, F.array(F.lit("")))
+    counts = judged.select("blocked", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_messages")).where("n_blocked > 0").checkpoint()
+    total = counts.where("word = ''").first()
+    if total is None:
+        return counts.withColumn("lift", F.lit(0.0))
+    banned = dictionary.where(F.col("owner") == owner).select(F.col("word_key").alias("word"))
+    lift = (F.col("n_blocked") / total.n_blocked) / (F.col("n_messages") / total.n_messages)
+    return counts.where("word <> ''").join(banned, "word", "left_anti").withColumn("lift", lift)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.operators import cdc
-from streamfold.session import utc_instant
+from streamfold.session import scratch_dir, utc_instant
 from streamfold.sources.tables import table
+from streamfold.streaming.progress import CommittedTable
 
 CDC_TABLE = "cdc_records"
 DEFAULT_INSTANT = dt.datetime(2026, 3, 16, 0, 0, 0)
@@ -109,17 +110,10 @@ def cdc_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.unionByName(orders)
 
 
-def load_mark(orders: DataFrame, cutoff) -> F.Column:
+def load_mark(orders: DataFrame, cutoff) -> int:
     """The last id already loaded: the largest id ordered before ``cutoff`` (0 if none)."""
-    return orders.where(F.col("order_date") < utc_instant(cutoff).cast("timestamp_ntz")).agg(
-        F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
-
-
-def incremental_load(spark: SparkSession, tables_dir: str, mark=None) -> DataFrame:
-    """Shop orders whose id exceeds the mark; the new mark is the largest id returned."""
-    orders = table(spark, tables_dir, "shop_orders")
-    m = F.lit(mark) if mark is not None else load_mark(orders, DEFAULT_LOAD_CUTOFF)
-    return orders.where(F.col("id") > m)
+    before = orders.where(F.col("order_date") < utc_instant(cutoff).cast("timestamp_ntz"))
+    return before.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).first()[0]
 
 
 def shop_orders_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,23 +135,35 @@ def shop_orders_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_increment(spark: SparkSession, orders: DataFrame, target: str, mark_path: str,
-                   initial_mark: int = 0) -> int:
-    """Append orders past the stored mark to ``target`` and store the new mark.
+def load_increment(spark: SparkSession, orders: DataFrame, target: CommittedTable, initial_mark: int = 0) -> int:
+    """Append the orders past the last load's mark to ``target`` and return the new mark.
 
-    The mark is the largest id loaded so far, kept as a one-row table at ``mark_path``; a run
-    with nothing new leaves both unchanged. Returns the new mark.
+    Rows and mark become visible in one commit, and the mark is the largest id that was stored, so
+    neither a crash nor rows that arrive meanwhile make a row load twice or not at all. A run with
+    nothing new changes nothing; of two runs at once, one fails.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        mark = spark.read.parquet(mark_path).first()["mark"]
-    except AnalysisException:
-        mark = initial_mark
-    new_rows = orders.where(F.col("id") > F.lit(mark))
-    new_mark = new_rows.agg(F.max("id")).first()[0]
-    if new_mark is None:
+    loads = target.commits(spark)
+    mark = loads[-1]["mark"] if loads else initial_mark
+    rows = orders.where(F.col("id") > F.lit(mark))
+    if rows.isEmpty():
         return mark
-    new_rows.write.mode("append").parquet(target)
-    spark.createDataFrame([(int(new_mark),)], "mark bigint").write.mode("overwrite").parquet(mark_path)
-    return int(new_mark)
+    return target.append(rows, len(loads), lambda stored: {"mark": stored.agg(F.max("id")).first()[0]})["mark"]
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, mark: int | None = None) -> DataFrame:
+    """Shop orders past the mark, appended to a target table together with the new mark."""
+    orders = table(spark, tables_dir, "shop_orders")
+    if mark is None:
+        mark = load_mark(orders, DEFAULT_LOAD_CUTOFF)
+    target = CommittedTable(scratch_dir(spark, "loaded-orders"))
+    load_increment(spark, orders, target, mark)
+    return target.read(spark, orders.schema)
+
+
+def reconcile_captured_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the shop's tables and of their captured copies that are not the same on both sides."""
+    events = _events(spark, tables_dir)
+    users = cdc.apply_changes(_users_changes(spark, tables_dir, events), cdc.USERS_COLUMNS)
+    orders = cdc.apply_changes(_orders_changes(spark, tables_dir, events), cdc.ORDERS_COLUMNS)
+    return cdc.differences(table(spark, tables_dir, "shop_users"), users, "users", cdc.USERS_COLUMNS).unionByName(
+        cdc.differences(table(spark, tables_dir, "shop_orders"), orders, "orders", cdc.ORDERS_COLUMNS))

@@ -339,7 +339,7 @@ def moderation_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def publish_filtered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered messages as JSON records of the filtered_messages topic, keyed by recipient."""
     d = moderate_messages(spark, tables_dir)
     value = F.to_json(F.struct(
@@ -349,6 +349,17 @@ def publish_filtered_messages(spark: SparkSession, tables_dir: str) -> DataFrame
                     F.lit(decode.FILTERED_MESSAGES).alias("topic"), F.col("key"), value.alias("value"))
 
 
+def dictionary_word_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each banned word was in force and how many delivered messages it masked."""
+    end = _records(spark, tables_dir).agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return moderation.word_usage(_valid_censors(spark, tables_dir), _judged(spark, tables_dir), F.timestamp_micros(F.lit(end)))
+
+
+def banned_word_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words typical of blocked messages that the final dictionary does not hold."""
+    return moderation.ban_candidates(_judged(spark, tables_dir), state.censor_dictionary(_valid_censors(spark, tables_dir)))
+
+
 # Record and traffic reports -------------------------------------------------------------
 
 def late_messages(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 300) -> DataFrame:
@@ -386,13 +397,6 @@ def hot_keys(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
         (F.col("n_records") / F.col("_total")).alias("share"))
 
 
-def topic_scan(spark: SparkSession, tables_dir: str, topic: str = decode.MESSAGES) -> DataFrame:
-    """One topic from its first offset with record coordinates, key and value as text."""
-    recs = distinct_records(of_topics(_records(spark, tables_dir), topic))
-    return recs.select(utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-                       "partition", "offset", "timestamp")
-
-
 def partition_scan(spark: SparkSession, tables_dir: str, topic: str = decode.MESSAGES,
                    partition: int = 0, since=None) -> DataFrame:
     """One partition of a topic from the first offset at or after an instant."""

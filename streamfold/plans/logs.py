@@ -9,7 +9,6 @@ from streamfold.operators import decode, logs
 from streamfold.sources.tables import table
 
 LOG_TABLE = "log_records"
-SUBSCRIBERS = ("audit", "archive")
 
 
 def _records(spark, tables_dir):
@@ -33,27 +32,6 @@ def encode_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.encode_log_messages(decode.log_messages(_records(spark, tables_dir)))
 
 
-def batch_consume(spark: SparkSession, tables_dir: str, batch_size: int = 10) -> DataFrame:
-    """Batches of ten records per partition with their commit positions."""
-    checked = decode.log_records_checked(_records(spark, tables_dir))
-    return logs.consume_batches(checked, batch_size)
-
-
-def fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each of two independent subscribers reads per partition (batch view)."""
-    checked = decode.log_records_checked(_records(spark, tables_dir))
-    per_part = checked.groupBy("partition").agg(
-        F.count("*").alias("n_records"),
-        F.count_if("_valid").alias("n_valid"),
-        (F.max("offset") + 1).alias("committed"),
-    )
-    out = None
-    for name in SUBSCRIBERS:
-        part = per_part.select(F.lit(name).alias("subscriber"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def producer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Producer runs recovered from id restarts."""
     return logs.producer_runs(decode.log_messages(_records(spark, tables_dir)))
@@ -62,3 +40,8 @@ def producer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log messages delivered more than once."""
     return logs.log_duplicates(decode.log_messages(_records(spark, tables_dir)))
+
+
+def lost_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of message ids that a producer run sent and that never arrived in readable form."""
+    return logs.lost_ids(decode.log_messages(_records(spark, tables_dir)))

@@ -19,6 +19,7 @@ from streamfold.streaming.common import (
     record_stream,
     write_version,
 )
+from streamfold.streaming.progress import VersionedTable
 
 
 def _schema(columns) -> str:
@@ -85,3 +86,46 @@ def cdc_stream_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     handlers = run_apply(spark, f"{tables_dir.rstrip('/')}/cdc_records.parquet",
                          scratch_dir(spark, "cdc-stream-apply"))
     return current(spark, handlers[cdc.ORDERS_TOPIC])
+
+
+class ProductTotals:
+    """Order count and quantity per product, kept current by what each change takes back and adds."""
+
+    def __init__(self, root: str):
+        self.orders = VersionedTable(f"{root}/orders", "id int, product_name string, quantity int")
+        self.totals = VersionedTable(f"{root}/totals", "product_name string, n_orders bigint, total_quantity bigint")
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        spark = prepare(changed.sparkSession)
+        changed = changed.persist()
+        before = self.orders.read(spark, batch_id - 1)
+        now = changed.where(F.col("last.op") != "d").select("id", "last.product_name", "last.quantity")
+        share = lambda rows, sign: rows.select(
+            "product_name", F.lit(sign).cast("bigint").alias("n_orders"), (sign * F.coalesce("quantity", F.lit(0))).cast("bigint").alias("total_quantity"))
+        taken_back = share(before.join(changed.select("id"), "id", "left_semi"), -1)
+        sums = self.totals.read(spark, batch_id - 1).unionByName(taken_back).unionByName(share(now, 1)).groupBy("product_name").agg(
+            F.sum("n_orders").alias("n_orders"), F.sum("total_quantity").alias("total_quantity"))
+        self.totals.write(sums.where("n_orders > 0"), batch_id)
+        self.orders.write(before.join(changed.select("id"), "id", "left_anti").unionByName(now), batch_id)
+        changed.unpersist()
+
+
+def run_product_totals(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int = 1) -> ProductTotals:
+    totals = ProductTotals(root)
+    for _ in range(1 + restarts):
+        stream = record_stream(spark, source, max_files_per_trigger).where(F.col("topic") == cdc.ORDERS_TOPIC)
+        query = _fold(stream, cdc.ORDERS_TOPIC, cdc.ORDERS_COLUMNS).writeStream.outputMode("update").foreachBatch(totals)
+        query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return totals
+
+
+def current_totals(spark: SparkSession, totals: ProductTotals) -> DataFrame:
+    """The totals after the last micro-batch."""
+    version = latest_version(spark, totals.totals.root)
+    return totals.totals.read(spark, -1 if version is None else version)
+
+
+def product_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per product kept from the order change stream, with a stop and a restart between."""
+    source = f"{tables_dir.rstrip('/')}/cdc_records.parquet"
+    return current_totals(spark, run_product_totals(spark, source, scratch_dir(spark, "product-totals")))

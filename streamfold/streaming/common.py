@@ -8,6 +8,7 @@ latest version.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,20 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def kafka_partition_stream(spark: SparkSession, bootstrap_servers: str, topic: str, partition: int,
+                           offset: int, **options: str) -> DataFrame:
+    """One partition read live from Kafka from an offset on; a restarted job goes on from its checkpoint."""
+    prepare(spark)
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("assign", json.dumps({topic: [partition]}))
+        .option("startingOffsets", json.dumps({topic: {partition: offset}}))
+        .options(**options)
+    )
+    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, name: str | None = None) -> None:
     """Process everything available now through ``handler`` (foreachBatch), then stop."""

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from streamfold.session import prepare, scratch_dir
-from streamfold.streaming.common import latest_version, read_version, write_version
+from streamfold.sources.records import distinct_records
+from streamfold.streaming.common import latest_version, record_stream, run_until_caught_up, write_version
+from streamfold.streaming.progress import POSITIONS_SCHEMA, CommittedTable, VersionedTable, advanced, new_records
+
+MIRROR_SCHEMA = "topic string, source_partition int, source_offset bigint, key binary, value binary"
+FILTERED_SCHEMA = "source_partition int, source_offset bigint, topic string, key string, value string"
 
 MESSAGE_TABLE_COLUMNS = ["id", "sender", "recipient", "content", "event_time", "partition", "offset"]
 _ORDER = ["arrival", "partition", "offset"]
@@ -45,12 +50,60 @@ def message_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select(*MESSAGE_TABLE_COLUMNS)
 
 
-def publish_records(records: DataFrame, path: str, partitions: int) -> None:
-    """Write records of a topic so that equal keys land in one output partition.
+def publish(log: CommittedTable, records: DataFrame, number: int, partitions: int = 12) -> None:
+    """Append keyed records (topic, key, value, ...) to a stored log under an append number.
+
+    Equal keys of a topic land in one target partition; records without a key are dealt out by value.
+    A number that was committed before is not written again.
+    """
+    rows = records.withColumn("target_partition", F.pmod(F.hash(F.coalesce("key", "value")), F.lit(partitions)))
+    log.append(rows.repartition("topic", "target_partition"), number)
+
+
+def kafka_sink(records: DataFrame, servers: str, checkpoint: str, **options: str) -> DataStreamWriter:
+    """Writer of a stream of records (topic, key, value) to Kafka, acknowledged by all replicas.
 
-    ``records`` has ``key`` and ``value``; the output partition is a hash of the key.
+    Progress is saved after the write, so delivery is at least once. Needs the Spark Kafka connector.
     """
-    out = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
-    out.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition").parquet(path)
+    writer = records.select("topic", "key", "value").writeStream.format("kafka")
+    writer = writer.option("kafka.bootstrap.servers", servers).option("kafka.acks", "all")
+    return writer.options(**options).option("checkpointLocation", checkpoint)
+
+
+class TopicMirror:
+    """Per batch: append the records not copied before to the second log."""
 
+    def __init__(self, root: str):
+        self.log = CommittedTable(f"{root}/log")
+        self.positions = VersionedTable(f"{root}/positions", POSITIONS_SCHEMA)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = prepare(batch.sparkSession)
+        before = self.positions.read(spark, batch_id - 1)
+        records = distinct_records(new_records(batch, before)).persist()
+        named = records.select("topic", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value")
+        publish(self.log, named, batch_id)
+        self.positions.write(advanced(before, records), batch_id)
+        records.unpersist()
+
+
+def run_mirror(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int = 1) -> TopicMirror:
+    mirror = TopicMirror(root)
+    for _ in range(1 + restarts):
+        run_until_caught_up(record_stream(spark, source, max_files_per_trigger), mirror, f"{root}/checkpoint")
+    return mirror
+
+
+def topic_mirror_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All chat records copied to a second log by a stream that is stopped and started again."""
+    mirror = run_mirror(spark, f"{tables_dir.rstrip('/')}/chat_records.parquet", scratch_dir(spark, "topic-mirror"))
+    return mirror.log.read(spark, MIRROR_SCHEMA)
+
+
+def publish_filtered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered messages appended to the filtered_messages log, keyed by recipient, and read back."""
+    from streamfold.plans import chat
 
+    log = CommittedTable(scratch_dir(spark, "filtered-messages"))
+    publish(log, chat.filtered_records(spark, tables_dir), 0)
+    return log.read(spark, FILTERED_SCHEMA)

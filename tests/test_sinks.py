@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamfold.plans import cdc
 from streamfold.sources.tables import table
-from streamfold.streaming.sinks import publish_records, upsert_messages
+from streamfold.streaming.progress import CommittedTable
+from streamfold.streaming.sinks import publish, upsert_messages
 
 
 def test_load_increment_appends_once_and_moves_the_mark(spark, sf001, tmp_path):
     orders = table(spark, sf001, "shop_orders")
-    target, mark = str(tmp_path / "orders"), str(tmp_path / "mark")
-    first = cdc.load_increment(spark, orders.where("id <= 1000"), target, mark)
-    second = cdc.load_increment(spark, orders, target, mark)
-    again = cdc.load_increment(spark, orders, target, mark)
-    loaded = spark.read.parquet(target)
+    target = CommittedTable(str(tmp_path / "orders"))
+    first = cdc.load_increment(spark, orders.where("id <= 1000"), target)
+    second = cdc.load_increment(spark, orders, target)
+    again = cdc.load_increment(spark, orders, target)
+    loaded = target.read(spark, orders.schema)
     assert first == 1000 and second == again == orders.agg(F.max("id")).first()[0]
+    assert len(target.commits(spark)) == 2
     assert loaded.count() == orders.count() == loaded.select("id").distinct().count()
 
 
+def test_a_load_that_dies_before_its_commit_leaves_no_rows(spark, sf001, tmp_path, monkeypatch):
+    orders = table(spark, sf001, "shop_orders")
+    target = CommittedTable(str(tmp_path / "orders"))
+    with monkeypatch.context() as broken:
+        broken.setattr(target, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            cdc.load_increment(spark, orders, target)
+    assert target.read(spark, orders.schema).count() == 0
+    cdc.load_increment(spark, orders, target)
+    assert target.read(spark, orders.schema).count() == orders.count()
+    with pytest.raises(Exception, match="(?i)exist"):
+        target._publish(spark, {"number": 0, "part": "another"})
+
+
 def test_published_records_keep_equal_keys_together(spark, tmp_path):
-    recs = spark.createDataFrame([(f"u{i % 7}", f"v{i}") for i in range(200)], "key string, value string")
-    path = str(tmp_path / "topic")
-    publish_records(recs, path, 4)
-    out = spark.read.parquet(path)
-    assert out.count() == 200
-    assert out.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
+    recs = spark.createDataFrame([("t", f"u{i % 7}" if i % 9 else None, f"v{i}") for i in range(200)], "topic string, key string, value string")
+    log = CommittedTable(str(tmp_path / "topic"))
+    publish(log, recs, 0, 4)
+    publish(log, recs, 0, 4)  # a retry after the commit
+    publish(log, recs, 1, 4)
+    out = log.read(spark, "key string, value string, target_partition int")
+    assert out.count() == 400
+    assert out.where("key is not null").groupBy("key").agg(F.countDistinct("target_partition").alias("n")).where("n > 1").count() == 0
+    assert out.where("key is null").select("target_partition").distinct().count() > 1
 
 
 def test_message_table_upsert_is_idempotent(spark, tmp_path):
