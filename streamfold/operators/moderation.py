@@ -20,10 +20,6 @@ from streamfold.sources.records import ARRIVAL_ORDER, arrival_struct
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-# Dictionary interval tables up to this many rows are broadcast to the token join; larger
-# ones are shuffled by word, where adaptive execution splits words that are very frequent.
-BROADCAST_INTERVAL_ROWS = 2_000_000
-
 
 def block_asof(messages: DataFrame, valid_blocks: DataFrame,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_copies: bool = True) -> DataFrame:
@@ -115,28 +111,24 @@ def _arrival_type(df: DataFrame) -> str:
 INLINE_INTERVAL_ROWS = 5_000
 
 
-def _maybe_broadcast(intervals: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast the interval table when a count proves it small."""
-    n = intervals.count()
-    return F.broadcast(intervals) if n <= max_rows else intervals
-
-
 def _inline_dictionary(intervals: DataFrame, max_rows: int):
     """The intervals as a literal map key -> [(lo, hi)], or None when there are too many."""
-    rows = intervals.limit(max_rows + 1).collect()
+    moment = lambda end: F.unix_micros(f"{end}.arrival").alias(f"{end}_micros")
+    rows = intervals.select("word_key", "lo", "hi", moment("lo"), moment("hi")).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
     by_key: dict[str, list] = {}
     for r in rows:
-        by_key.setdefault(r["word_key"], []).append((r["lo"], r["hi"]))
+        by_key.setdefault(r["word_key"], []).append(((r["lo"], r["lo_micros"]), (r["hi"], r["hi_micros"])))
     t = _arrival_type(intervals)
     if not by_key:
         return F.create_map().cast(f"map<string,array<struct<lo:{t},hi:{t}>>>")
 
-    def arrival_lit(v):
+    def arrival_lit(end):
+        v, micros = end
         if v is None:
             return F.lit(None).cast(t)
-        return F.struct(F.lit(v["arrival"]).cast("timestamp").alias("arrival"), F.lit(v["topic"]).alias("topic"),
+        return F.struct(F.timestamp_micros(F.lit(micros)).alias("arrival"), F.lit(v["topic"]).alias("topic"),
                         F.lit(v["partition"]).cast("int").alias("partition"),
                         F.lit(v["offset"]).cast("bigint").alias("offset"))
 
@@ -180,7 +172,6 @@ def censor(
     intervals: DataFrame,
     key_cols: list[str],
     content_col: str = "content",
-    max_broadcast_rows: int = BROADCAST_INTERVAL_ROWS,
 ) -> DataFrame:
     """Mask dictionary words in ``content_col`` as of each message's arrival.
 
@@ -192,7 +183,6 @@ def censor(
     lookup = _inline_dictionary(intervals, INLINE_INTERVAL_ROWS)
     if lookup is not None:
         return _censor_inline(messages, lookup, content_col)
-    ivals = _maybe_broadcast(intervals, max_broadcast_rows)
     exploded = messages.select(
         *key_cols,
         arrival_struct().alias("_at"),
@@ -202,7 +192,7 @@ def censor(
         F.col("hi").isNull() | (F.col("_at") < F.col("hi"))
     )
     hits = (
-        exploded.join(ivals, "word_key", "inner")
+        exploded.join(intervals, "word_key", "inner")
         .where(in_force)
         .select(*key_cols, "_pos", "word_key")
     )
@@ -224,7 +214,6 @@ def moderate(
     valid_blocks: DataFrame,
     valid_censors: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_broadcast_rows: int = BROADCAST_INTERVAL_ROWS,
 ) -> DataFrame:
     """Judge every message: blocked as of arrival, else masked with the dictionary in force.
 
@@ -247,7 +236,7 @@ def moderate(
     local_key = ["recipient", "sender", "_bucket", *MESSAGE_KEY]
     passed = judged.where(~F.col("blocked"))
     stopped = judged.where(F.col("blocked"))
-    masked = censor(passed, intervals, local_key, max_broadcast_rows=max_broadcast_rows)
+    masked = censor(passed, intervals, local_key)
     masked = masked.withColumn("content_after", F.col("content_masked")).drop("content_masked")
     stopped = (
         stopped.withColumn("n_masked", F.lit(0))
