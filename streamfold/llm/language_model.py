@@ -1,28 +1,30 @@
-"""Score texts with a byte model that weighs contexts of all depths, and with a word baseline.
+"""Score texts by context-tree weighting over bytes, and with a word baseline.
 
 A text is modelled as its words, lower case, each closed by a space, and one line end after the
-last. Each context of nought to six bytes before a byte keeps counts of what followed it, and an
-estimate (n + 1/256) / (all + 1) of each next byte; context-tree weighting mixes the depths by how
-well each predicted the training texts. The tree is a table with a row for each context and next
-byte, so it grows with the training texts. The counts behind this, and the word counts of the
-baseline, come from all training texts.
+last. Every byte is eight binary decisions. A decision has a Krichevsky-Trofimov estimate after each
+context of nought to five bytes, and context-tree weighting mixes these depths by how well each of
+them predicted the training texts. The tree is a table with a row for each longest context and next
+byte, so it grows with the texts. All contexts that end in the same two bytes are weighed together in one
+task; the two shortest depths, of 65,280 decisions at most, are joined on the driver and sent back.
+The counts behind this, and the word counts of the baseline, come from all training texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.llm.lookup import stored
 from streamfold.llm.words import LOWER, SPACE, hash_words, text_blocks
 
-DEPTH = 6  # bytes in the longest context; with the next byte they fit a long
-PRIOR = 1 / 256  # what each next byte counts before any was seen
+DEPTH = 5  # bytes in the longest context; with the next byte they fit a long
+TOGETHER = 1 << 18  # rows of the tree that are weighed at a time, or all with the same last two bytes
 GROUP_BYTES = 32 << 20  # texts that ask for the costs of their contexts together
 FREQUENT = 1 << 17  # words whose counts are sent to all tasks; the others are joined
 END = 1  # the hash that stands for a text's end
@@ -31,6 +33,8 @@ END = 1  # the hash that stands for a text's end
 def byte_stream(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The modelled bytes of a block of texts, each below the bytes before it, and where texts begin.
 
+    In a code the last byte before comes first, so that contexts with the same ending are neighbours.
+
     ``words`` tells where each text's words begin, as ``hash_words`` gives it.
     """
     inside = ~SPACE[raw]
@@ -49,7 +53,7 @@ def byte_stream(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tupl
         before[k:] = out[: max(len(out) - k, 0)]
         for j in range(k):
             before[(starts[:-1] + j)[starts[:-1] + j < starts[1:]]] = 10
-        codes |= before << 8 * k
+        codes |= before << 8 * (DEPTH + 1 - k)
     return codes, starts
 
 
@@ -79,11 +83,73 @@ def count(docs: DataFrame) -> DataFrame:
     return stored(rows.groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0."""
     y = x + 6
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+
+
+class Decisions(NamedTuple):
+    """Binary decisions after the contexts of one depth. A decision's key is its context and the bits before."""
+
+    keys: np.ndarray
+    ones: np.ndarray
+    all: np.ndarray
+    weighted: np.ndarray  # log probability of the training bits by this depth and the longer ones
+    share: np.ndarray  # of this depth's estimate in that
+    place: np.ndarray  # which of these decisions each one of the next depth belongs to
+
+
+def weigh(keys: np.ndarray, ones: np.ndarray, every: np.ndarray, longer: np.ndarray | None) -> Decisions:
+    """Merge entries with equal keys; ``longer`` has the log probabilities by longer contexts, if any."""
+    keys, place = np.unique(keys, return_inverse=True)
+    ones, every = np.bincount(place, ones, len(keys)), np.bincount(place, every, len(keys))
+    own = log_gamma(ones + 0.5) + log_gamma(every - ones + 0.5) - math.log(math.pi) - log_gamma(every + 1.0)
+    if longer is None:
+        return Decisions(keys, ones, every, own, np.ones(len(keys)), place)
+    weighted = np.logaddexp(own, np.bincount(place, longer, len(keys))) - math.log(2)
+    return Decisions(keys, ones, every, weighted, np.exp(own - math.log(2) - weighted), place)
+
+
+def shorter(keys: np.ndarray) -> np.ndarray:
+    """Keys of the same decisions after contexts with one byte less."""
+    return keys >> 16 << 8 | keys & 255
+
+
+def branches(codes: np.ndarray, n: np.ndarray, bit: int) -> tuple[np.ndarray, list[Decisions]]:
+    """One of the eight decisions of every code, after contexts from the longest down to two bytes."""
+    byte = codes & 255
+    one = byte >> (7 - bit) & 1
+    depths = [weigh(codes >> 8 << 8 | 1 << bit | byte >> (8 - bit), n * one, n, None)]
+    while len(depths) < DEPTH - 1:
+        last = depths[-1]
+        depths.append(weigh(shorter(last.keys), last.ones, last.all, last.weighted))
+    return one, depths
+
+
+def _by_ending(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted rows (code, n) in groups that hold all contexts with the same last two bytes."""
+    codes, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in rows:
+        codes, n = np.concatenate([codes, batch["code"].to_numpy()]), np.concatenate([n, batch["n"].to_numpy()])
+        if len(codes) > TOGETHER:
+            cut = int(np.searchsorted(codes, codes[-1] >> 8 * (DEPTH - 1) << 8 * (DEPTH - 1)))
+            if cut:
+                yield codes[:cut], n[:cut]
+                codes, n = codes[cut:], n[cut:]
+    if len(codes):
+        yield codes, n
+
+
+def _endings(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the longer contexts contribute to each decision after a single byte."""
+    for codes, n in _by_ending(rows):
+        for bit in range(8):
+            last = branches(codes, n, bit)[1][-1]
+            keys, place = np.unique(shorter(last.keys), return_inverse=True)
+            sums = {name: np.bincount(place, getattr(last, name)) for name in ("ones", "all", "weighted")}
+            yield pa.RecordBatch.from_pydict({"key": keys, **sums})
 
 
 def byte_costs(counts: DataFrame) -> DataFrame:
@@ -92,42 +158,33 @@ def byte_costs(counts: DataFrame) -> DataFrame:
     ``counts`` has (code, n), each code once; those with n = 0 were not seen in training, and their
     probability comes from the longest context that was.
     """
-    short = lambda depth: F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context")
-    # From the longest contexts up: how well a context's own counts, and the longer ones, predicted.
-    rows = counts.select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("next"), "n")
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        if depth < DEPTH:
-            rows = stored(rows.groupBy(short(depth), "next").agg(F.sum("n").alias("n")), "context-counts")
-        gain = F.when(F.col("n") > 0, log_gamma(F.col("n") + PRIOR) - math.lgamma(PRIOR)).otherwise(0.0)
-        nodes = rows.groupBy("context").agg(F.sum("n").alias("all"), F.sum(gain).alias("gain"))
-        nodes = nodes.select("context", "all", (F.col("gain") - log_gamma(F.col("all") + 1.0)).alias("own"))
-        if depth < DEPTH:
-            below = levels[-1][1].groupBy(short(depth)).agg(F.sum("weighted").alias("below"))
-            most, gap = F.greatest("own", "below"), F.abs(F.col("own") - F.col("below"))
-            nodes = nodes.join(below, "context").withColumn("weighted", most + F.log1p(F.exp(-gap)) - math.log(2))
-            nodes = nodes.withColumn("share", F.exp(F.col("own") - math.log(2) - F.col("weighted")))
-        else:
-            nodes = nodes.withColumn("weighted", F.col("own")).withColumn("share", F.lit(1.0))
-        levels.append((rows, stored(nodes.select("context", "all", "weighted", "share"), "context-weights")))
-    # And down again: ``mixed`` is what the shorter contexts give, ``left`` the weight of the longer ones.
-    above = None
-    for depth, (rows, nodes) in enumerate(reversed(levels)):
-        rows = rows.join(nodes.drop("weighted"), "context")
-        if above is None:
-            rows = rows.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "p": F.lit(PRIOR)})
-        else:
-            rows = rows.withColumn("shorter", short(depth - 1)).join(above, ["shorter", "next"])
-        seen, guess = F.col("all") > 0, (F.col("n") + PRIOR) / (F.col("all") + 1)
-        rows = rows.select(
-            "context", "next",
-            F.when(seen, F.col("mixed") + F.col("left") * F.col("share") * guess).otherwise(F.col("mixed")).alias("mixed"),
-            F.when(seen, F.col("left") * (1 - F.col("share"))).otherwise(F.col("left")).alias("left"),
-            F.when(seen, F.col("mixed") + F.col("left") * guess).otherwise(F.col("p")).alias("p"),
-        )
-        if depth < DEPTH:
-            above = stored(rows.withColumnRenamed("context", "shorter"), "context-costs")
-    return rows.select(F.shiftleft("context", 8).bitwiseOR(F.col("next")).alias("code"), F.log10("p").cast("float").alias("cost"))
+    spark = counts.sparkSession
+    rows = counts.repartition(F.shiftright("code", 8 * (DEPTH - 1))).sortWithinPartitions("code")
+    ends = rows.mapInArrow(_endings, "key long, ones double, all double, weighted double")
+    ends = ends.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("ones", "all", "weighted"))).toPandas()
+    after_one = weigh(*(ends[name].to_numpy() for name in ("key", "ones", "all", "weighted")))
+    after_none = weigh(shorter(after_one.keys), after_one.ones, after_one.all, after_one.weighted)
+    sent = spark.sparkContext.broadcast((after_one, after_none))
+
+    def costs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        after_one, after_none = sent.value
+        for codes, n in _by_ending(rows):
+            total = np.zeros(len(codes))
+            for bit in range(8):
+                one, depths = branches(codes, n, bit)
+                # Where in the next depth each decision is: found when it was merged, or by its key.
+                ends = np.searchsorted(after_one.keys, shorter(depths[-1].keys))
+                at, chance, seen = slice(None), np.zeros(len(codes)), np.zeros(len(codes), bool)
+                for depth, place in [*((d, d.place) for d in depths), (after_one, ends), (after_none, after_none.place)]:
+                    at = place[at]
+                    ones, every, share = depth.ones[at], depth.all[at], depth.share[at]
+                    own = (np.where(one, ones, every - ones) + 0.5) / (every + 1)
+                    chance = np.where(seen, share * own + (1 - share) * chance, own)
+                    seen = every > 0
+                total += np.log10(chance)
+            yield pa.RecordBatch.from_pydict({"code": codes, "cost": total.astype(np.float32)})
+
+    return rows.mapInArrow(costs, "code long, cost float")
 
 
 def _contexts(texts: pa.Table) -> pa.Table:
