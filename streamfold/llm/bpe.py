@@ -20,7 +20,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 # How byte-level BPE cuts text into words before merging: contractions, then runs of letters,
 # digits or other signs with one leading space, then white space.
@@ -29,7 +29,7 @@ WORD_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SHIFT = 24  # a pair of ids as one number
-CACHED_WORDS = 600_000  # encoded words a worker keeps between batches
+CACHED_WORDS = 300_000  # encoded words a worker keeps between batches
 BATCH_BYTES = 4 << 20  # bytes of text a worker encodes at a time, unless one text is longer
 
 
@@ -179,16 +179,32 @@ def encode(texts: str, tokenizer: Broadcast[str]) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(column: pa.Array) -> pa.Array:
-        coder = _encoder(tokenizer.value)
-        packed: list[bytes] = []
-        for block in cut(column.fill_null(""), BATCH_BYTES):
-            packed += coder.encode(block.to_pylist())
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return encoded(column, _encoder(tokenizer.value))
 
     return ids(F.col(texts))
 
 
+def encoded(column: pa.Array, coder: PairIndexEncoder) -> pa.ListArray:
+    """Ids of a text column, a few megabytes of text at a time."""
+    packed: list[bytes] = []
+    for block in cut(column.fill_null(""), BATCH_BYTES):
+        packed += coder.encode(block.to_pylist())
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def round_trip(texts: str, tokenizer: Broadcast[str]) -> Column:
+    """Token ids of a text column and the text they decode to, as ``struct<ids, decoded>`` from one pass."""
+
+    @F.arrow_udf(StructType().add("ids", ArrayType(IntegerType())).add("decoded", StringType()))
+    def both(column: pa.Array) -> pa.Array:
+        coder = _encoder(tokenizer.value)
+        ids = encoded(column, coder)
+        return pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
+
+    return both(F.col(texts))
+
+
 def decode(ids: str, tokenizer: Broadcast[str]) -> Column:
     """The text of a column of token ids, special tokens included; null ids give an empty text."""
 
@@ -212,10 +228,10 @@ def cut(column: pa.Array, size: int) -> Iterator[pa.Array]:
 
 def token_digests(docs: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
     """Per document: token count, and digests of its ids and of the text they decode to."""
-    coded = docs.select("doc_id", encode("text", tokenizer).alias("ids"))
+    coded = docs.select("doc_id", round_trip("text", tokenizer).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -24,6 +24,9 @@ STOP_WORDS = (
 ).split()
 
 
+STOPLESS = 60  # texts of so many words may do without stop words
+
+
 class Rule(NamedTuple):
     """A measure must lie between two bounds; None leaves a side open."""
 
@@ -38,7 +41,7 @@ RULES = (
     Rule("mean_word_chars", 2, 14),
     Rule("symbol_share", None, 0.2),
     Rule("dup_line_share", None, 0.5),
-    Rule("words_without_stop_word", None, 60),
+    Rule("stop_share", 0.02, None),
     Rule("capital_share", None, 0.3),
 )
 
@@ -95,7 +98,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    stops = F.array(*map(F.lit, dict.fromkeys(STOP_WORDS)))
+    stops = rf"(?:^|{WHITE_SPACE})(?:{'|'.join(dict.fromkeys(STOP_WORDS))})(?![^\x20\x09-\x0D])"
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -103,7 +106,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": repeated_words(F.col("words")),
-        "n_stop_words": F.size(F.array_intersect("words", stops)),
+        "n_stop_words": F.regexp_count(text, F.lit(stops)),
         "n_capital_pairs": F.regexp_count(text, F.lit("[A-ZÀ-Þ]{2}")),
     }
     words = docs.select(F.struct(*docs.columns).alias("doc"), "text", split_words(text).alias("words"), lines.alias("lines"))
@@ -120,7 +123,7 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
         "mean_word_chars": c("word_chars") / words,
         "symbol_share": c("n_symbols") / words,
         "dup_line_share": c("n_dup_lines") / F.greatest(c("n_lines"), F.lit(1)),
-        "words_without_stop_word": F.when(c("n_stop_words") == 0, words).otherwise(0),
+        "stop_share": F.when(words > STOPLESS, c("n_stop_words") / words).otherwise(1),
         "capital_share": 2 * c("n_capital_pairs") / F.greatest(c("word_chars"), F.lit(1)),
     }
     passed = F.lit(True)
