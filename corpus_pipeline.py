@@ -43,9 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
     tokenizer = bpe.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "text", bpe.encode("text", tokenizer).alias("ids"))
-    exact = bpe.decode("ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), exact.alias("round_trip"))
+    coded = docs.select("doc_id", "text", bpe.round_trip("text", tokenizer).alias("coded"))
+    exact = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_tokens"), exact.alias("round_trip"))
 
 
 STAGES = [
