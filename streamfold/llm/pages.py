@@ -221,7 +221,10 @@ def extract(pages: DataFrame) -> DataFrame:
     poor = branch_importance(pages.select("host", "html")).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     noise = poor.groupBy("host").agg(F.collect_list("branch").alias("noise"))
     # A host may have a large share of all pages: they are dealt out, and its branches repeated for each share.
+    # Host and share are one key, as a join on two would deal out pages by host alone.
     noise = noise.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    pages = pages.withColumn("share", F.pmod(F.xxhash64("url", "page_id"), F.lit(SPREAD)).cast("int"))
-    texts = pages.join(noise, ["host", "share"], "left").select("page_id", "url", extracted("html", "noise").alias("text"))
+    noise = noise.select(F.struct("host", "share").alias("place"), "noise")
+    share = F.pmod(F.xxhash64("url", "page_id"), F.lit(SPREAD)).cast("int")
+    pages = pages.withColumn("place", F.struct("host", share.alias("share")))
+    texts = pages.join(noise, "place", "left").select("page_id", "url", extracted("html", "noise").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
