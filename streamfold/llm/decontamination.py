@@ -1,8 +1,9 @@
 """Find passages of benchmark items in training texts, also where words were changed.
 
-Runs of three words are the seeds: any three neighbouring words left unchanged give a hit. Around
-the hits, Smith-Waterman alignment of the words scores how much of the item a passage repeats.
-Passages that hold too few of the item's words to reach the score are not aligned.
+Neighbouring pairs of words are the seeds. A passage that repeats enough of an item keeps a known
+number of its pairs, whatever words were changed, dropped or inserted. So an item's most frequent
+pairs need no search: enough hits remain among its rare ones. Around the hits, Smith-Waterman
+alignment of the words scores how much of the item a passage repeats.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from streamfold.llm.lookup import in_set, texts_of
 from streamfold.llm.words import hash_words, shingles, text_blocks
 
-SEED = 3  # words in a seed
+SEED = 2  # words in a seed
 LEAST = 0.5  # share of an item's words that a passage must repeat, less its changes
+LEAST_WORDS = 3  # and so many words at least
 
 
 def seeds(rows: DataFrame, key: str) -> DataFrame:
@@ -29,7 +31,7 @@ def seeds(rows: DataFrame, key: str) -> DataFrame:
             keys = batch[key].to_numpy(zero_copy_only=False)
             for row, raw, offsets in text_blocks(batch["text"]):
                 words, begins = hash_words(raw, offsets)
-                if not len(words):
+                if len(words) < SEED:
                     continue
                 found = shingles(words, SEED)
                 owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
@@ -65,53 +67,80 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     return best, first, end
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataFrame:
-    """One row for each document and benchmark item it repeats: doc_id, item_id, score, start, end.
+def find_passages(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataFrame:
+    """Every place that may repeat an item: doc_id, item_id, need, start, end (in words).
 
-    ``score`` is the best alignment score over the item's number of words (1: word for word);
-    start and end are word places in the document. Items of fewer than three words, empty and
-    null texts never match. Items are a table (item_id, text) of any size.
+    ``need`` is the alignment score that counts as a leak. An alignment with that score has at most
+    ``need`` less than its matches as edits, so it keeps at least need - 1 of the item's pairs, and
+    its diagonals lie within length - need of each other. A third of those pairs must be hit; as many
+    of the item's most frequent pairs as are left over stay out of the search.
     """
-    spark = docs.sparkSession
     known = seeds(items, "item_id").checkpoint()
-    hits = seeds(docs, "doc_id").where(in_set(spark, known.select("seed"), F.col("seed"))).checkpoint()
-    met = hits.join(known.withColumnRenamed("at", "place"), "seed")
-    # Hits on nearly the same diagonal belong to one passage.
-    length = known.groupBy("item_id").agg((F.max("at") + SEED).alias("length"))
-    met = met.join(length, "item_id").select("doc_id", "item_id", "length", (F.col("at") - F.col("place")).alias("shift"))
+    hits = seeds(docs, "doc_id").where(in_set(docs.sparkSession, known.select("seed"), F.col("seed"))).checkpoint()
+    length = F.col("length")
+    need = F.greatest(F.ceil(length * least - 1e-9), F.lit(LEAST_WORDS)).cast("long")
+    sizes = known.groupBy("item_id").agg((F.max("at") + SEED).alias("length")).withColumn("need", need)
+    sizes = sizes.where("need <= length").withColumn("hits", F.floor((F.col("need") - 1) / 3) + 1)
+    common = Window.partitionBy("item_id").orderBy(F.desc_nulls_last("n"), "at")
+    rare = (
+        known.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed").join(sizes, "item_id")
+        .withColumn("nth", F.row_number().over(common)).where("nth > need - 1 - hits")
+        .select("item_id", "seed", F.col("at").alias("place"), "length", "need", "hits")
+    )
+    slack = length - F.col("need")
     run = Window.partitionBy("doc_id", "item_id").orderBy("shift")
-    new = F.coalesce(F.col("shift") - F.lag("shift").over(run) > F.col("length") / 2, F.lit(True))
-    passages = (
-        met.withColumn("new", new.cast("int")).withColumn("nth", F.sum("new").over(run))
-        .groupBy("doc_id", "item_id", "nth", "length")
-        .agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
-        .select("doc_id", "item_id", F.greatest(F.col("low") - F.ceil(F.col("length") / 4), F.lit(0)).alias("start"),
-                (F.col("high") + F.ceil(F.col("length") * 1.25)).alias("end"))
-        .checkpoint()
+    new = F.coalesce(F.col("shift") - F.lag("shift").over(run) > slack, F.lit(True))
+    return (
+        hits.join(rare, "seed").withColumn("shift", F.col("at") - F.col("place"))
+        .withColumn("new", new.cast("int")).withColumn("nth", F.sum("new").over(run))
+        .groupBy("doc_id", "item_id", "nth", "length", "need", "hits")
+        .agg(F.min("shift").alias("low"), F.max("shift").alias("high"), F.count("*").alias("n"))
+        .where("n >= hits")
+        .select("doc_id", "item_id", "need", F.greatest(F.col("low") - slack, F.lit(0)).alias("start"),
+                (F.col("high") + length + slack).alias("end"))
     )
 
+
+def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataFrame:
+    """One row for each document and benchmark item it repeats: doc_id, item_id, score, start, end.
+
+    ``score`` is the best alignment score over the item's number of words (1: word for word);
+    start and end are word places in the document. Of equal scores the last place counts. At least
+    three words must be repeated, so shorter items, empty and null texts never match. Items are a
+    table (item_id, text) of any size.
+    """
+    passages = find_passages(docs, items, least).checkpoint()
+
     @F.arrow_udf("score double, start long, end long")
-    def compare(text: pa.Array, item: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
-        out = []
-        for row, (x, y, a, b) in enumerate(zip(text, item, start.to_pylist(), end.to_pylist())):
-            passage, words = (hash_words(raw, o)[0] for v in (x, y) for _, raw, o in text_blocks(pa.array([v.as_py()])))
-            if np.isin(words, passage[a:b]).sum() < least * len(words):  # no alignment scores more than this
-                out.append(None)
-                continue
-            best, first, last = align(passage[a:b], words)
-            out.append({"score": best / max(len(words), 1), "start": a + first, "end": a + last})
+    def compare(text: pa.Array, item: pa.Array, need: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
+        out, last, whole = [], None, None
+        for x, y, enough, a, b in zip(text, item, need.to_pylist(), start.to_pylist(), end.to_pylist()):
+            if whole is None or x != last:  # passages of one document mostly follow each other
+                last, whole = x, _words(x)
+            words, passage = _words(y), whole[a:b]
+            found = None
+            if np.isin(words, passage).sum() >= enough:  # no alignment scores more than this
+                best, first, stop = align(passage, words)
+                if best >= enough:
+                    found = {"score": best / len(words), "start": a + first, "end": a + stop}
+            out.append(found)
         return pa.array(out, pa.struct([("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
 
     found = (
         passages.join(texts_of(docs, passages.select("doc_id")), "doc_id")
         .join(items.select("item_id", F.col("text").alias("item")), "item_id")
-        .select("doc_id", "item_id", compare("text", "item", "start", "end").alias("x"))
-        .where(F.col("x.score") >= least)
+        .select("doc_id", "item_id", compare("text", "item", "need", "start", "end").alias("x"))
+        .where("x is not null")
     )
     best = found.groupBy("doc_id", "item_id").agg(F.max("x").alias("x"))
     return best.select("doc_id", "item_id", "x.*")
 
 
+def _words(text: pa.Scalar) -> np.ndarray:
+    """Hashes of one text's words."""
+    return hash_words(*next(text_blocks(pa.array([text.as_py()], pa.large_string())))[1:])[0]
+
+
 def remove_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
+    """The documents that repeat no benchmark item, with all their columns; null and empty texts stay."""
     return docs.join(find_leaks(docs, items, least).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)

@@ -38,20 +38,22 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
-def presence(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut texts into passages; give blocks of (text of each passage, rows of 0 and 1).
+def presence(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut texts into equal passages; give blocks of (text, share of that text, row of 0 and 1) for each.
 
     A row says which sequences a passage holds. Long texts hold nearly all sequences somewhere,
     so whole texts would look alike.
     """
     for row, raw, ends in text_blocks(column):
-        count = np.maximum(-(-np.diff(ends) // PASSAGE), 1)
-        text = np.repeat(np.arange(len(ends) - 1), count)
+        size = np.diff(ends)
+        count = np.maximum(-(-size // PASSAGE), 1)
+        text = np.repeat(np.arange(len(size)), count)
         nth = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-        offsets = np.append(ends[text] + nth * PASSAGE, ends[-1])
+        offsets = np.append(ends[text] + nth * size[text] // count[text], ends[-1])
         for k in range(0, len(text), BLOCK):
             part = offsets[k : k + BLOCK + 1]
-            yield row + text[k : k + BLOCK], sequences(raw[part[0] : part[-1]], part - part[0])
+            own = text[k : k + BLOCK]
+            yield row + own, 1 / count[own], sequences(raw[part[0] : part[-1]], part - part[0])
 
 
 def sequences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -79,48 +81,64 @@ def normalised(found: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame) -> Model:
-    """Learn from columns text and lang of a bounded sample.
+    """Learn from columns text and lang of a bounded sample; rows without either are left out.
 
-    One passage of each text is learned from, its last; 2 KB for each reach the driver.
+    Every passage counts by its share of its text. The passages of each language are summed up in
+    one task; only the landmarks and a landmark-by-landmark matrix for each language reach the driver.
     """
+    rows = labelled.where("lang is not null and text is not null").select("text", "lang").checkpoint()
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def middle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits: dict[int, bytes] = {}
-            for texts, found in presence(batch["text"]):
-                bits.update(zip(texts.tolist(), (np.packbits(x).tobytes() for x in found)))
-            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "bits": pa.array([bits[k] for k in range(len(batch))], pa.binary())})
-
-    rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    data = rows.mapInArrow(packed, "lang string, bits binary").toPandas().sort_values(["bits", "lang"])
-    if data.empty:
+            for text in batch["text"]:
+                found = np.concatenate([x for _, _, x in presence(pa.array([text.as_py()]))])
+                yield pa.RecordBatch.from_pydict({"bits": [np.packbits(found[len(found) // 2]).tobytes()]})
+
+    chosen = rows.select("text").orderBy(F.xxhash64("text"), "text").limit(LANDMARKS)
+    bits = b"".join(sorted(r.bits for r in chosen.mapInArrow(middle, "bits binary").collect()))
+    if not bits:
         return Model((), np.zeros((SPANS[-1], 0), np.float32))
-    languages = tuple(sorted(data.lang.unique()))
-    x = normalised(np.unpackbits(np.frombuffer(b"".join(data.bits), np.uint8)).reshape(len(data), -1))
-    y = np.where(data.lang.to_numpy()[:, None] == np.array(languages), 1.0, -1.0)
-    marks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
-    near, own = (x @ marks.T).astype(float), (marks @ marks.T).astype(float)
-    # Both sides of each regression weigh the same, however rare the language is.
-    share = np.maximum((y > 0).mean(0), 1e-9)
+    landmarks = lambda: normalised(np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, SPANS[-1]))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, sums = landmarks(), {}
+        for batch in batches:
+            names = np.array(batch["lang"].to_pylist(), object)
+            for texts, share, found in presence(batch["text"]):
+                near = (normalised(found) @ marks.T).astype(float)
+                for name in set(names[texts]):
+                    own = names[texts] == name
+                    part = np.vstack([(near[own] * share[own, None]).T @ near[own], share[own] @ near[own]])
+                    sums[name] = sums.get(name, 0) + part
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"lang": [name], "sums": [total.tobytes()]})
+
+    texts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}  # one row for each language
+    sums = {r.lang: np.frombuffer(r.sums).reshape(-1, len(bits) * 8 // SPANS[-1])
+            for r in rows.repartition("lang").mapInArrow(summed, "lang string, sums binary").collect()}
+    languages, marks = tuple(sorted(texts)), landmarks()
+    own, every = (marks @ marks.T).astype(float), sum(sums.values())
     coefficients = []
-    for k in range(len(languages)):
-        weight = np.where(y[:, k] > 0, 0.5 / share[k], 0.5 / max(1 - share[k], 1e-9))[:, None]
-        left = near.T @ (weight * near) + RIDGE * own + 1e-6 * np.eye(len(own))
-        coefficients.append(np.linalg.solve(left, near.T @ (weight[:, 0] * y[:, k])))
+    for name in languages:
+        # Both sides of each regression weigh the same, however rare the language is.
+        share = texts[name] / sum(texts.values())
+        inside, outside = sums[name] * 0.5 / share, (every - sums[name]) * 0.5 / max(1 - share, 1e-9)
+        left = inside[:-1] + outside[:-1] + RIDGE * own + 1e-6 * np.eye(len(own))
+        coefficients.append(np.linalg.solve(left, inside[-1] - outside[-1]))
     return Model(languages, (marks.T @ np.array(coefficients).T).astype(np.float32))
 
 
 def identify(text: str, model: Model) -> Column:
-    """Struct (lang, score) for a text column; ``und`` with score 0 for null or letterless texts."""
+    """Struct (lang, score) for a text column; ``und`` with score 0 for null or letterless texts.
+
+    Of languages that fit equally well the first by name counts.
+    """
 
     @F.arrow_udf("lang string, score double")
     def best(column: pa.Array) -> pa.Array:
         margins = np.zeros((len(column), len(model.languages)))
-        counts = np.zeros((len(column), 1))
-        for texts, found in presence(column):
-            np.add.at(margins, texts, np.clip(normalised(found) @ model.weights, -1, 1))
-            np.add.at(counts, texts, 1)
-        margins /= np.maximum(counts, 1)
+        for texts, share, found in presence(column):
+            np.add.at(margins, texts, np.clip(normalised(found) @ model.weights, -1, 1) * share[:, None])
         odds = np.exp(4 * (margins - margins.max(1, keepdims=True)))
         first = margins.argmax(1)
         names = pa.array(np.array(model.languages, object)[first], pa.string())

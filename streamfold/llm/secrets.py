@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCOPE = 300  # characters within which parts count as belonging together
+SCOPE = 300  # characters between parts that still belong together
 MARK = "[SECRET]"
 
 
@@ -76,15 +76,20 @@ def find_spans(docs: DataFrame, forms: tuple[Form, ...] = FORMS, scope: int = SC
         .withColumn("form", F.when(F.col("value") >= of("least"), F.col("form")))  # too short: no part
         .select("doc_id", "start", "form", "end", *(of(x).alias(x) for x in ("kind", "role", "strong")))
     )
-    # Two parts are linked when they start within one scope: an interval join, as a range frame.
-    run = Window.partitionBy("doc_id").orderBy("start")
-    has = lambda role: F.coalesce(F.max(F.col("role") == role).over(run.rangeBetween(-scope, scope)), F.lit(False))
-    linked = F.when(F.col("role") == "secret", has("identifier") | has("endpoint")).otherwise(has("secret"))
+    # The nearest end before and the nearest start after each part, by running over the parts both ways.
+    onward, back = (Window.partitionBy("doc_id").orderBy(x).rangeBetween(Window.unboundedPreceding, 0) for x in ("start", F.desc("start")))
+    before = lambda which: F.max(F.when(which, F.col("end"))).over(onward)
+    after = lambda which: F.min(F.when(which, F.col("start"))).over(back)
+
+    def near(role: str) -> Column:
+        """Whether a part of some role lies within the scope: an interval join."""
+        which = F.col("role") == role
+        return F.coalesce(F.col("start") - before(which) <= scope, F.lit(False)) | F.coalesce(after(which) - F.col("end") <= scope, F.lit(False))
+
+    linked = F.when(F.col("role") == "secret", near("identifier") | near("endpoint")).otherwise(near("secret"))
     # A weak part that overlaps a strong one adds nothing.
     strong = F.col("strong")
-    last_end = F.max(F.when(strong, F.col("end"))).over(run.rangeBetween(Window.unboundedPreceding, 0))
-    next_start = F.min(F.when(strong, F.col("start"))).over(run.rangeBetween(0, Window.unboundedFollowing))
-    free = ~F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
+    free = ~F.coalesce((before(strong) > F.col("start")) | (after(strong) < F.col("end")), F.lit(False))
     part = F.when(F.col("form").isNotNull() & (strong | (linked & free)), F.struct("start", "form", "end", "kind", "strong"))
     return spans.withColumn("part", part).groupBy("doc_id").agg(F.sort_array(F.collect_list("part")).alias("spans"))
 
@@ -107,7 +112,7 @@ def span_report(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """The same documents with every reported span of their texts replaced by a mark."""
+    """The same documents with every reported span of their texts replaced by a mark; null texts stay null."""
     found = find_spans(docs).where(F.size("spans") > 0)
 
     def cut(text: Column, spans: Column) -> Column:

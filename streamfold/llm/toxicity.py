@@ -3,11 +3,11 @@
 Texts are folded first: case, accents' look-alike letters from other scripts and digits used as
 letters all become plain letters, and other signs become word ends. One Aho-Corasick automaton
 then finds every lexicon entry at a word start in a single pass. Phrases in which such a word is
-harmless are entries too and cancel the hit. The summed weights are set against the text's length
-and turned into a probability.
+harmless are entries too and cancel all hits inside them. The summed weights are set against the
+text's length and turned into a probability.
 
-The lexicon starts from common English insults and grows with word beginnings that mark toxic
-texts in labelled examples, in any language.
+The lexicon starts from common English insults, as whole words with their usual endings, and grows
+with words and word beginnings that mark toxic texts in labelled examples, in any language.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ INSULTS = (
     "idiot moron imbecile stupid dumbass loser pathetic worthless disgusting scum trash clown "
     "filth vermin bastard bitch asshole shithead fucker cunt whore retard"
 ).split()
-HARMLESS = (
+ENDINGS = ("", "s", "es", "ed", "ic", "ish", "y")  # with which an insult is still one
+HARMLESS = (  # also with a final s
     "trash can", "trash bin", "trash bag", "trash collection", "clown fish", "circus clown", "worthless check",
 )
 
@@ -47,7 +48,10 @@ MIN_TEXTS, MIN_WEIGHT, PREFIX = 12, 3.0, range(4, 13)
 
 
 class Lexicon(NamedTuple):
-    """Entries with weights, and the coefficients that turn summed weights into a probability."""
+    """Entries with weights, and the coefficients that turn summed weights into a probability.
+
+    An entry that ends in a space is a whole word, any other the beginning of words.
+    """
 
     weights: dict[str, float]
     curve: tuple[float, ...]
@@ -61,7 +65,7 @@ def fold(text: str) -> str:
 @lru_cache(maxsize=2)
 def _automaton(entries: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for term, weight in (*entries, *((phrase, 0.0) for phrase in HARMLESS)):
+    for term, weight in (*entries, *((phrase + end, None) for phrase in HARMLESS for end in (" ", "s "))):
         automaton.add_word(" " + term, (len(term), weight))
     automaton.make_automaton()
     return automaton
@@ -71,8 +75,15 @@ def weigh(text: str, automaton: ahocorasick.Automaton) -> tuple[float, int]:
     """Summed weights of the entries in a text, and its number of words."""
     plain = fold(text)
     hits: dict[int, tuple[int, float]] = {}
+    excused: list[tuple[int, int]] = []
     for end, (size, weight) in automaton.iter(plain):
-        hits[end - size] = max(hits.get(end - size, (0, 0.0)), (size, weight))  # the longest at a word counts
+        if weight is None:
+            excused.append((end - size, end))
+        else:
+            hits[end - size] = max(hits.get(end - size, (0, 0.0)), (size, weight))  # the longest at a word counts
+    for first, end in excused:
+        for at in range(first, end):
+            hits.pop(at, None)
     return sum(weight for _, weight in hits.values()), plain.count(" ") - 1
 
 
@@ -94,11 +105,11 @@ def score(text: str, lexicon: Lexicon) -> Column:
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the word beginnings of toxic and of clean texts in each batch."""
+    """Count the words and word beginnings of toxic and of clean texts in each batch."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = set(fold(text.as_py() or "").split())
+            words = {w + " " for w in fold(text.as_py() or "").split()}
             counts[toxic].update({w[:k] for w in words for k in PREFIX if k <= len(w)})
         terms = [t for t, n in counts[1].items()]
         yield pa.RecordBatch.from_pydict({
@@ -124,7 +135,7 @@ def learn(labelled: DataFrame) -> Lexicon:
     The labelled texts should be a bounded sample; one of each group of near copies counts.
     Without both classes the insults keep even weights.
     """
-    plain = dict.fromkeys(INSULTS, 5.0)
+    plain = {word + end + " ": 5.0 for word in INSULTS for end in ENDINGS}
     chosen = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int"))
     chosen = chosen.mapInArrow(_group, "text string, toxic int, copy long").dropDuplicates(["copy"]).drop("copy").checkpoint()
     classes = {r[0]: r[1] for r in chosen.groupBy("toxic").count().collect()}
