@@ -139,6 +139,23 @@ def deleted_keys(changes: DataFrame) -> DataFrame:
     return last.where(F.col("last.op") == "d").select("id", F.col("last.lsn").alias("lsn"))
 
 
+def without_deleted_rows(records: DataFrame, topic: str) -> DataFrame:
+    """The change log without any record of rows that are deleted at its end from one table.
+
+    That covers a row's snapshot, changes, deletes, tombstones and replayed copies. A record belongs to
+    the row id of its value, else of its key; records of the topic that name no row go too, as nobody
+    can say whose data they hold. A row created again after its delete keeps all records. Other topics
+    stay as they are, and rebuilding current tables gives the same rows as before.
+    """
+    log = distinct_records(records)
+    others, own = log.where(~F.col("topic").eqNullSafe(topic)), log.where(F.col("topic") == topic)
+    value, key = single_value(utf8_text("value")), single_value(utf8_text("key"))
+    row = F.coalesce(_path(value, "$.payload.after.id", "int"), _path(value, "$.payload.before.id", "int"), _path(key, "$.payload.id", "int"))
+    changes = change_events(of_topics(records, topic)).select(F.col("row_id").alias("id"), "op", *_ORDER)
+    kept = own.withColumn("id", row).where("id is not null").join(deleted_keys(changes).select("id"), "id", "left_anti")
+    return others.unionByName(kept.select(*log.columns))
+
+
 def route(events: DataFrame, prefix: str = PREFIX, include: Sequence[str] = CAPTURED_TABLES) -> DataFrame:
     """Events of listed schema.table names, with their topic name prefix.schema.table."""
     full = F.concat_ws(".", F.col("src_schema"), F.col("src_table"))

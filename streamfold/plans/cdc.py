@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from streamfold.operators import cdc
 from streamfold.session import scratch_dir, utc_instant
+from streamfold.sources.records import COORDS
 from streamfold.sources.tables import table
-from streamfold.streaming.progress import CommittedTable
+from streamfold.streaming.common import latest_version
+from streamfold.streaming.progress import CommittedTable, VersionedTable
 
 CDC_TABLE = "cdc_records"
 DEFAULT_INSTANT = dt.datetime(2026, 3, 16, 0, 0, 0)
@@ -167,3 +169,17 @@ def reconcile_captured_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     orders = cdc.apply_changes(_orders_changes(spark, tables_dir, events), cdc.ORDERS_COLUMNS)
     return cdc.differences(table(spark, tables_dir, "shop_users"), users, "users", cdc.USERS_COLUMNS).unionByName(
         cdc.differences(table(spark, tables_dir, "shop_orders"), orders, "orders", cdc.ORDERS_COLUMNS))
+
+
+def erase_deleted_users(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """The change log without the records of deleted users, for requests to erase personal data.
+
+    The rewritten log becomes the next version of the ``archive`` folder, which readers see once it is whole.
+    """
+    records = table(spark, tables_dir, CDC_TABLE).select(*COORDS, "timestamp", "key", "value")
+    root = archive or scratch_dir(spark, "change-log")
+    before = latest_version(spark, root)
+    version = 0 if before is None else before + 1
+    log = VersionedTable(root, ", ".join(map(" ".join, records.dtypes)))
+    log.write(cdc.without_deleted_rows(records, cdc.USERS_TOPIC), version)
+    return log.read(spark, version)

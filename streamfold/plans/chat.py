@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.json import decode_json
-from streamfold.operators import decode, moderation, state
+from streamfold.operators import decode, lag, moderation, state
 from streamfold.sources.records import distinct_records, of_topics, utf8_text
 from streamfold.session import utc_instant
 from streamfold.sources.tables import table
@@ -450,6 +450,11 @@ def moderate_with_lagging_state(spark: SparkSession, tables_dir: str) -> DataFra
     return delivered(moderation.moderate(msgs, blocks, censors))
 
 
+def replica_lag_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the filter's copies of the block and dictionary topics lagged behind the log, hour by hour."""
+    return lag.hourly_lag(lag.replica_lag(_records(spark, tables_dir), table(spark, tables_dir, "replica_progress")))
+
+
 def moderation_replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose outcome would change if judged by the final state instead of as of arrival.
 
