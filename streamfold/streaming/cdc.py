@@ -60,7 +60,7 @@ def _fold(stream: DataFrame, topic: str, columns) -> DataFrame:
 
 
 def run_apply(spark: SparkSession, source: str, root: str, restarts: int = 1,
-              max_files_per_trigger: int = 1) -> dict[str, UpsertTable]:
+              max_files_per_trigger: int | None = None) -> dict[str, UpsertTable]:
     """Keep users and orders current from ``source``; each table has its own checkpoint."""
     targets = {
         cdc.USERS_TOPIC: (UpsertTable(f"{root}/users", cdc.USERS_COLUMNS), cdc.USERS_COLUMNS),
@@ -110,7 +110,7 @@ class ProductTotals:
         changed.unpersist()
 
 
-def run_product_totals(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int = 1) -> ProductTotals:
+def run_product_totals(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int | None = None) -> ProductTotals:
     totals = ProductTotals(root)
     for _ in range(1 + restarts):
         stream = record_stream(spark, source, max_files_per_trigger).where(F.col("topic") == cdc.ORDERS_TOPIC)

@@ -18,13 +18,22 @@ from streamfold.session import prepare
 from streamfold.sources.records import RECORD_SCHEMA
 
 
-def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Every micro-batch rewrites state and starts dozens of Spark stages, so it should hold much to read.
+BATCH_BYTES = 1 << 30
+
+
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Message-log records stored as Parquet files, read as a stream in file order.
 
-    ``path`` is a folder of record files, or one record file.
+    ``path`` is a folder of record files, or one record file. A micro-batch takes files up to
+    ``BATCH_BYTES`` together, however many they are, or the given number of files.
     """
     prepare(spark)
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A pattern that matches this path alone: the file source takes a single file no other way.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

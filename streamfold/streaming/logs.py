@@ -47,7 +47,7 @@ class LogIngest:
 
 
 def run_log_ingest(spark: SparkSession, source: str, root: str, restarts: int = 1,
-                   max_files_per_trigger: int = 1) -> LogIngest:
+                   max_files_per_trigger: int | None = None) -> LogIngest:
     handler = LogIngest(root)
     for _ in range(1 + restarts):
         run_until_caught_up(record_stream(spark, source, max_files_per_trigger), handler, f"{root}/checkpoint")
@@ -171,7 +171,7 @@ class BatchConsumer:
 
 
 def run_batch_consumer(spark: SparkSession, source: str, root: str, restarts: int = 1,
-                       max_files_per_trigger: int = 1) -> BatchConsumer:
+                       max_files_per_trigger: int | None = None) -> BatchConsumer:
     consumer = BatchConsumer(root)
     for _ in range(1 + restarts):
         run_until_caught_up(record_stream(spark, source, max_files_per_trigger), consumer, f"{root}/checkpoint")
@@ -212,7 +212,7 @@ class PartitionFollower:
 
 
 def run_follower(spark: SparkSession, source: str, root: str, start: int | None, partition: int = 0,
-                 topic: str = decode.MESSAGES, restarts: int = 1, max_files_per_trigger: int = 1) -> PartitionFollower:
+                 topic: str = decode.MESSAGES, restarts: int = 1, max_files_per_trigger: int | None = None) -> PartitionFollower:
     follower = PartitionFollower(root, partition, start)
     for _ in range(1 + restarts):
         stream = record_stream(spark, source, max_files_per_trigger).where((F.col("topic") == topic) & (F.col("partition") == partition))

@@ -75,7 +75,7 @@ def _run(spark, source, root, fold, handler, restarts, max_files_per_trigger):
 
 
 def run_block_state(spark: SparkSession, source: str, root: str, restarts: int = 1,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the blocked-pairs table current from ``source``; returns its latest version."""
     table_root = f"{root}/blocked_pairs"
     handler = PublishChanges(
@@ -90,7 +90,7 @@ def run_block_state(spark: SparkSession, source: str, root: str, restarts: int =
 
 
 def run_censor_dictionary(spark: SparkSession, source: str, root: str, restarts: int = 1,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the dictionary table current from ``source``; returns its latest version."""
     table_root = f"{root}/dictionary"
     handler = PublishChanges(

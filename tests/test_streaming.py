@@ -17,6 +17,8 @@ from streamfold.streaming import cdc as cdc_stream
 from streamfold.streaming import logs as log_stream
 from streamfold.streaming import moderation as moderation_stream
 from streamfold.streaming import state as state_stream
+from streamfold.streaming.common import record_stream, run_until_caught_up
+from tests.records_builder import frame, message
 
 PARTS = 4
 
@@ -84,7 +86,7 @@ def test_moderation_stream_equals_batch(spark, sf001, chat_inbox, tmp_path):
 def test_block_state_stream_equals_batch(spark, sf001, chat_inbox, tmp_path):
     paths, inbox = chat_inbox
     root = str(tmp_path / "blocks")
-    got = _two_phase(paths, inbox, lambda _: state_stream.run_block_state(spark, inbox, root, restarts=0))
+    got = _two_phase(paths, inbox, lambda _: state_stream.run_block_state(spark, inbox, root, restarts=0, max_files_per_trigger=1))
     cols = ["blocker", "blocked", "blocked_at", "last_offset"]
     assert _rows(got, cols) == _rows(chat.block_state(spark, sf001), cols)
 
@@ -92,7 +94,7 @@ def test_block_state_stream_equals_batch(spark, sf001, chat_inbox, tmp_path):
 def test_dictionary_stream_equals_batch(spark, sf001, chat_inbox, tmp_path):
     paths, inbox = chat_inbox
     root = str(tmp_path / "dictionary")
-    got = _two_phase(paths, inbox, lambda _: state_stream.run_censor_dictionary(spark, inbox, root, restarts=0))
+    got = _two_phase(paths, inbox, lambda _: state_stream.run_censor_dictionary(spark, inbox, root, restarts=0, max_files_per_trigger=1))
     cols = ["owner", "word_key", "word", "added_at"]
     assert _rows(got, cols) == _rows(chat.censor_dictionary(spark, sf001), cols)
 
@@ -101,7 +103,7 @@ def test_cdc_stream_apply_equals_batch(spark, sf001, tmp_path):
     paths = _split(spark, os.path.join(sf001, "cdc_records.parquet"), str(tmp_path / "parts"))
     inbox = str(tmp_path / "inbox")
     root = str(tmp_path / "apply")
-    handlers = _two_phase(paths, inbox, lambda _: cdc_stream.run_apply(spark, inbox, root, restarts=0))
+    handlers = _two_phase(paths, inbox, lambda _: cdc_stream.run_apply(spark, inbox, root, restarts=0, max_files_per_trigger=1))
     got = cdc_stream.current(spark, handlers["postgres-cdc.public.orders"])
     cols = ["id", "user_id", "product_name", "quantity", "order_date"]
     assert _rows(got, cols) == _rows(cdc.cdc_apply_orders(spark, sf001), cols)
@@ -114,9 +116,17 @@ def test_log_stream_ingest_equals_batch(spark, sf001, tmp_path):
     paths = _split(spark, os.path.join(sf001, "log_records.parquet"), str(tmp_path / "parts"))
     inbox = str(tmp_path / "inbox")
     root = str(tmp_path / "ingest")
-    handler = _two_phase(paths, inbox, lambda _: log_stream.run_log_ingest(spark, inbox, root, restarts=0))
+    handler = _two_phase(paths, inbox, lambda _: log_stream.run_log_ingest(spark, inbox, root, restarts=0, max_files_per_trigger=1))
     from streamfold.streaming.common import read_batches
 
     got = read_batches(spark, handler.typed, log_stream.LOG_SCHEMA).dropDuplicates(["partition", "offset"])
     cols = ["partition", "offset", "id", "content", "event_time", "source"]
     assert _rows(got, cols) == _rows(logs.decode_log_messages(spark, sf001), cols)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    inbox, batches = str(tmp_path / "inbox"), []
+    frame(spark, [message(n, f"m{n}", "a", "b", "hi") for n in range(8)]).repartition(4).write.parquet(inbox)
+    assert sum(name.endswith(".parquet") for name in os.listdir(inbox)) > 1
+    run_until_caught_up(record_stream(spark, inbox), lambda batch, _: batches.append(batch.count()), str(tmp_path / "checkpoint"))
+    assert batches == [8]
