@@ -43,19 +43,12 @@ def change_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     recs = (distinct_records(records) if dedupe else records).where(F.col("value").isNotNull())
     text = utf8_text("value")
-    parsed = recs.select(
+    with_payload = recs.select(
         "topic", "partition", "offset", "timestamp", "key",
-        single_value(text).alias("_root"),
-    )
-    root = F.col("_root")
-    is_object = F.schema_of_variant(root).startswith("OBJECT")
-    payload = F.try_variant_get(root, "$.payload", "variant")
-    with_payload = parsed.select(
-        "topic", "partition", "offset", "timestamp", "key",
-        F.when(is_object, payload).alias("payload"),
+        single_value(text, ".payload").alias("payload"),
     )
     p = F.col("payload")
-    keep = F.schema_of_variant(p).startswith("OBJECT")
+    keep = _path(p, "$", "struct<op:string>").isNotNull()  # only objects become structs
     events = with_payload.select(
         F.inline(F.when(keep, F.array(F.struct(
             "topic", "partition", "offset", "timestamp", "key",

@@ -26,6 +26,11 @@ def test_only_white_space_may_follow_the_value(spark):
     assert [r.ok for r in found] == [True, True, False, False, False, False, False, True, False]
 
 
+def test_a_value_is_parsed_once(spark):
+    rows = spark.createDataFrame([(GOOD,)], "t string").select(single_value(F.col("t")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
 def test_log_times(spark):
     times = {
         "2026-03-02T10:00:00.123456789012Z": dt.datetime(2026, 3, 2, 10, 0, 0, 123456),
