@@ -10,6 +10,8 @@ never masked.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,37 +114,29 @@ INLINE_INTERVAL_ROWS = 5_000
 
 
 def _inline_dictionary(intervals: DataFrame, max_rows: int):
-    """The intervals as a literal map key -> [(lo, hi)], or None when there are too many."""
-    moment = lambda end: F.unix_micros(f"{end}.arrival").alias(f"{end}_micros")
-    rows = intervals.select("word_key", "lo", "hi", moment("lo"), moment("hi")).limit(max_rows + 1).collect()
+    """The intervals as a literal map key -> [(lo, hi)], or None when there are too many.
+
+    The map is handed over as one JSON text, which Spark reads once while it plans. Built from a literal
+    for every field, it would make a plan of tens of thousands of expressions.
+    """
+    moment = lambda end: F.when(F.col(end).isNotNull(), F.struct(
+        F.unix_micros(f"{end}.arrival").alias("micros"), f"{end}.topic", f"{end}.partition", f"{end}.offset")).alias(end)
+    rows = intervals.select("word_key", moment("lo"), moment("hi")).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
     by_key: dict[str, list] = {}
     for r in rows:
-        by_key.setdefault(r["word_key"], []).append(((r["lo"], r["lo_micros"]), (r["hi"], r["hi_micros"])))
-    t = _arrival_type(intervals)
-    if not by_key:
-        return F.create_map().cast(f"map<string,array<struct<lo:{t},hi:{t}>>>")
-
-    def arrival_lit(end):
-        v, micros = end
-        if v is None:
-            return F.lit(None).cast(t)
-        return F.struct(F.timestamp_micros(F.lit(micros)).alias("arrival"), F.lit(v["topic"]).alias("topic"),
-                        F.lit(v["partition"]).cast("int").alias("partition"),
-                        F.lit(v["offset"]).cast("bigint").alias("offset"))
-
-    keys = F.array(*[F.lit(k) for k in by_key])
-    values = F.array(*[
-        F.array(*[F.struct(arrival_lit(lo).alias("lo"), arrival_lit(hi).alias("hi")) for lo, hi in ivs])
-        for ivs in by_key.values()
-    ])
-    return F.map_from_arrays(keys, values)
+        by_key.setdefault(r["word_key"], []).append({end: r[end] and r[end].asDict() for end in ("lo", "hi")})
+    moment_type = "struct<micros:bigint,topic:string,partition:int,offset:bigint>"
+    entries = F.from_json(
+        F.lit(json.dumps([{"key": key, "value": found} for key, found in by_key.items()])),
+        f"array<struct<key:string,value:array<struct<lo:{moment_type},hi:{moment_type}>>>>", {"mode": "FAILFAST"})
+    return F.map_from_entries(entries)
 
 
 def _censor_inline(messages: DataFrame, lookup, content_col: str, active=None) -> DataFrame:
     """Mask in one projection; rows where ``active`` is false get no masking work at all."""
-    at = arrival_struct()
+    at = F.struct(F.unix_micros("arrival").alias("micros"), "topic", "partition", "offset")
 
     def hit(k):
         in_force = lambda iv: (iv["lo"].isNull() | (iv["lo"] < at)) & (iv["hi"].isNull() | (at < iv["hi"]))

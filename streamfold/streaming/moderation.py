@@ -81,7 +81,8 @@ class ModerationStream:
 
         now = self.positions.read(spark, batch_id)
         ready = self.read_until(now, decode.BLOCKED_USERS, decode.CENSOR_ACTIONS)
-        out = moderation.moderate(messages.where(ready), blocks, censors).where(~F.col("blocked")).persist()
+        out = moderation.moderate(messages.where(ready), blocks, censors).where(~F.col("blocked"))
+        out = out.drop("block_offset", "n_masked", "masked_keys").persist()  # read by no output
         write_batch(delivered(out), self.delivered, batch_id)
         write_batch(_hourly(out), self.hourly, batch_id)
         write_batch(decode.malformed_chat_records(records), self.rejects, batch_id)
@@ -100,7 +101,7 @@ class ModerationStream:
         return moderation.moderate(*tables).where(~F.col("blocked"))
 
 
-def run(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1,
+def run(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
         restarts: int = 1, source_partitions: dict[str, int] = SOURCE_PARTITIONS) -> ModerationStream:
     """Run the moderation stream over ``source`` until caught up, then again ``restarts`` times.
 

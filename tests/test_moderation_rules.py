@@ -175,3 +175,14 @@ def test_actions_count_from_the_report_that_reaches_them(spark, bucket_reports):
         spark.createDataFrame(reports, "ts timestamp, topic string, partition int, applied_up_to long"), bucket_reports)
     expected = {(p, o): min(seen) for _, p, o, _ in acts if (seen := [ts for ts, _, q, upto in reports if q == p and upto >= o])}
     assert {(r.partition, r.offset): r.arrival for r in got.collect()} == expected
+
+
+def test_the_plan_does_not_grow_with_the_dictionary(spark):
+    def expressions(n_words):
+        recs = frame(spark, [censor(n, f"word{n}") for n in range(n_words)] + [message(n_words, "m", "a", "b", "a word1 here")])
+        censors = decode.valid_censor_actions(decode.censor_actions(recs))
+        masked = moderation.censor(decode.chat_messages(recs), moderation.dictionary_intervals(censors), ["offset"])
+        assert masked.first().content_masked == "a ***** here"
+        return masked._jdf.queryExecution().analyzed().toString().count("struct(")
+
+    assert expressions(40) == expressions(4)
