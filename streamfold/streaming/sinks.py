@@ -43,10 +43,11 @@ def message_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     judged = chat._judged(spark, tables_dir).where(~F.col("blocked"))
     batch = judged.select("id", "sender", "recipient", F.col("content_after").alias("content"),
-                          "event_time", "partition", "offset", "arrival")
+                          "event_time", "partition", "offset", "arrival").persist()
     root = scratch_dir(spark, "message-table")
     upsert_messages(spark, root, batch, 0)
     table = upsert_messages(spark, root, batch, 1)
+    batch.unpersist()
     return table.select(*MESSAGE_TABLE_COLUMNS)
 
 
@@ -87,7 +88,7 @@ class TopicMirror:
         records.unpersist()
 
 
-def run_mirror(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int = 1) -> TopicMirror:
+def run_mirror(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int | None = None) -> TopicMirror:
     mirror = TopicMirror(root)
     for _ in range(1 + restarts):
         run_until_caught_up(record_stream(spark, source, max_files_per_trigger), mirror, f"{root}/checkpoint")

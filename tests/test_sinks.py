@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamfold.plans import cdc
 from streamfold.sources.tables import table
+from streamfold.streaming import sinks
 from streamfold.streaming.progress import CommittedTable
 from streamfold.streaming.sinks import publish, upsert_messages
 
@@ -64,3 +65,9 @@ def test_message_table_upsert_is_idempotent(spark, tmp_path):
     wider = batch.limit(1).withColumn("client", F.lit("web"))
     assert "client" in upsert_messages(spark, root, wider, 2).columns
 
+
+def test_the_replayed_batch_is_judged_once(spark, data_root, monkeypatch):
+    kept, upsert = [], sinks.upsert_messages
+    monkeypatch.setattr(sinks, "upsert_messages", lambda spark, root, batch, version: kept.append(batch.is_cached) or upsert(spark, root, batch, version))
+    assert sinks.message_table_sink(spark, f"{data_root}/sf0.001").count() > 0
+    assert kept == [True, True]
