@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from streamfold.session import prepare
@@ -111,7 +112,7 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
-def read_version(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
+def read_version(spark: SparkSession, root: str, version: int, schema: str | StructType) -> DataFrame:
     """Version ``version`` of a table rebuilt per batch; empty before the first batch (-1).
 
     A version that should exist and does not is an error, never an empty state.

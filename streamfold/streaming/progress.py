@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from streamfold.session import prepare
 from streamfold.streaming.common import read_version, version_path, write_version
 
 POSITIONS_SCHEMA = "topic string, partition int, last_offset bigint, seen_until timestamp"
@@ -37,7 +40,7 @@ class VersionedTable:
     Older versions are removed if this object wrote them.
     """
 
-    def __init__(self, root: str, schema: str):
+    def __init__(self, root: str, schema: str | StructType):
         self.root, self.schema = root, schema
         self.written: list[int] = []
 
@@ -53,6 +56,31 @@ class VersionedTable:
             _files(rows.sparkSession, folder).delete(folder, True)
 
 
+class LastChanges:
+    """Keeps the last change of every key and hands on the keys that a micro-batch touched.
+
+    ``changes`` turns records into rows of the keys, a struct ``last`` and what orders them, ``at``.
+    ``publish`` gets the keys of those rows with their last change so far, and the micro-batch's number.
+    The state is one versioned table, so a retried micro-batch begins with what the one before it left.
+    """
+
+    def __init__(self, root: str, keys: list[str], changes: Callable[[DataFrame], DataFrame],
+                 publish: Callable[[DataFrame, int], None]):
+        self.keys, self.changes, self.publish, self.root = keys, changes, publish, root
+        self.state: VersionedTable | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = prepare(batch.sparkSession)
+        found = self.changes(batch).withColumn("touched", F.lit(True))
+        if self.state is None:
+            self.state = VersionedTable(self.root, found.schema)
+        before = self.state.read(spark, batch_id - 1).withColumn("touched", F.lit(False))
+        now = before.unionByName(found).groupBy(*self.keys).agg(
+            F.max_by("last", "at").alias("last"), F.max("at").alias("at"), F.bool_or("touched").alias("touched"))
+        self.state.write(now, batch_id)
+        self.publish(self.state.read(spark, batch_id).where("touched").select(*self.keys, "last"), batch_id)
+
+
 class CommittedTable:
     """An append-only table whose parts count once they are committed.
 

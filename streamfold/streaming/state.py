@@ -1,7 +1,7 @@
 """Block state and censor dictionary kept current from their topics read as streams.
 
-The fold is a streaming aggregation (last accepted action per entry, in arrival order) whose
-state lives in the checkpointed state store. Each micro-batch emits the entries it changed;
+The last accepted action of each entry, in arrival order, is kept in a state table that each
+micro-batch carries on. Each micro-batch hands on the entries it touched;
 the published table is rebuilt from the previous version and those changes, so an entry
 whose last action is an unblock or a remove is deleted from it. Replayed records cannot
 change an entry, because the last action by arrival order is the same however often it is seen.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamfold.operators import decode
 from streamfold.operators.state import with_word_key
 from streamfold.session import prepare, scratch_dir
-from streamfold.sources.records import ARRIVAL_ORDER
+from streamfold.sources.records import arrival_struct, of_topics
 from streamfold.streaming.common import (
     latest_version,
     read_version,
@@ -23,6 +23,7 @@ from streamfold.streaming.common import (
     run_until_caught_up,
     write_version,
 )
+from streamfold.streaming.progress import LastChanges
 
 BLOCK_TABLE_SCHEMA = "blocker string, blocked string, blocked_at bigint, last_offset bigint"
 DICT_TABLE_SCHEMA = "owner string, word_key string, word string, added_at bigint"
@@ -52,26 +53,22 @@ def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return read_version(spark, root, v if v is not None else -1, schema)
 
 
-def block_fold(records: DataFrame) -> DataFrame:
-    """Streaming fold of block actions: last accepted action per (owner, blocked_id)."""
+def block_changes(records: DataFrame) -> DataFrame:
+    """Accepted block actions as changes of their entry (owner, blocked_id)."""
     valid = decode.valid_block_actions(decode.block_actions(records, dedupe=False))
-    return valid.groupBy("owner", "blocked_id").agg(
-        F.max_by(F.struct("action", "event_time", "offset"), F.struct(*ARRIVAL_ORDER)).alias("last"))
+    return valid.select("owner", "blocked_id", F.struct("action", "event_time", "offset").alias("last"), arrival_struct().alias("at"))
 
 
-def dictionary_fold(records: DataFrame) -> DataFrame:
-    """Streaming fold of censor actions: last accepted action per (owner, entry key)."""
+def dictionary_changes(records: DataFrame) -> DataFrame:
+    """Accepted censor actions as changes of their entry (owner, word_key)."""
     valid = with_word_key(decode.valid_censor_actions(decode.censor_actions(records, dedupe=False)))
-    return valid.groupBy("owner", "word_key").agg(
-        F.max_by(F.struct("action", "word", "event_time"), F.struct(*ARRIVAL_ORDER)).alias("last"))
+    return valid.select("owner", "word_key", F.struct("action", "word", "event_time").alias("last"), arrival_struct().alias("at"))
 
 
-def _run(spark, source, root, fold, handler, restarts, max_files_per_trigger):
+def _run(spark, source, root, topic, fold, restarts, max_files_per_trigger):
     for _ in range(1 + restarts):
-        stream = record_stream(spark, source, max_files_per_trigger)
-        writer = fold(stream).writeStream.outputMode("update").foreachBatch(handler)
-        q = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-        q.awaitTermination()
+        stream = of_topics(record_stream(spark, source, max_files_per_trigger), topic)
+        run_until_caught_up(stream, fold, f"{root}/checkpoint")
 
 
 def run_block_state(spark: SparkSession, source: str, root: str, restarts: int = 1,
@@ -85,7 +82,8 @@ def run_block_state(spark: SparkSession, source: str, root: str, restarts: int =
                                      F.col("last.event_time").alias("blocked_at"),
                                      F.col("last.offset").alias("last_offset")),
     )
-    _run(spark, source, root, block_fold, handler, restarts, max_files_per_trigger)
+    fold = LastChanges(f"{root}/changes", ["owner", "blocked_id"], block_changes, handler)
+    _run(spark, source, root, decode.BLOCKED_USERS, fold, restarts, max_files_per_trigger)
     return _latest(spark, table_root, BLOCK_TABLE_SCHEMA)
 
 
@@ -99,7 +97,8 @@ def run_censor_dictionary(spark: SparkSession, source: str, root: str, restarts:
         project=lambda df: df.select("owner", "word_key", F.col("last.word").alias("word"),
                                      F.col("last.event_time").alias("added_at")),
     )
-    _run(spark, source, root, dictionary_fold, handler, restarts, max_files_per_trigger)
+    fold = LastChanges(f"{root}/changes", ["owner", "word_key"], dictionary_changes, handler)
+    _run(spark, source, root, decode.CENSOR_ACTIONS, fold, restarts, max_files_per_trigger)
     return _latest(spark, table_root, DICT_TABLE_SCHEMA)
 
 

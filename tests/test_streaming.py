@@ -18,7 +18,7 @@ from streamfold.streaming import logs as log_stream
 from streamfold.streaming import moderation as moderation_stream
 from streamfold.streaming import state as state_stream
 from streamfold.streaming.common import record_stream, run_until_caught_up
-from tests.records_builder import frame, message
+from tests.records_builder import censor, frame, message
 
 PARTS = 4
 
@@ -130,3 +130,17 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert sum(name.endswith(".parquet") for name in os.listdir(inbox)) > 1
     run_until_caught_up(record_stream(spark, inbox), lambda batch, _: batches.append(batch.count()), str(tmp_path / "checkpoint"))
     assert batches == [8]
+
+
+def test_last_changes_go_on_from_the_micro_batch_before(spark, tmp_path):
+    """Words and chat are made up for this test."""
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "job")
+    run = lambda: state_stream.run_censor_dictionary(spark, inbox, root, restarts=0)
+    frame(spark, [censor(1, "slugs"), censor(2, "weeds"), censor(9, "moles")]).coalesce(1).write.parquet(inbox)
+    assert _rows(run(), ["word"]) == [("moles",), ("slugs",), ("weeds",)]
+    # One word goes, one action is read late and is older than what is known, and one record comes again.
+    rows = [censor(10, "slugs", "remove"), censor(8, "moles", "remove"), censor(2, "weeds")]
+    frame(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+    assert _rows(run(), ["word"]) == [("moles",), ("weeds",)]
+    # Entries lie in the versioned table alone, not in hundreds of small state files for each micro-batch.
+    assert not os.path.exists(f"{root}/checkpoint/state") and os.path.exists(f"{root}/changes/v=1")
