@@ -1,7 +1,7 @@
 """Captured tables kept current from their change streams, with idempotent upserts.
 
-One streaming aggregation per table keeps, per row id, the last change by (lsn, record time,
-offset) in the checkpointed state store. Each micro-batch's changed ids are upserted into the
+Per table and row id, the last change by (lsn, record time, offset) is kept in a state table
+that each micro-batch carries on. Each micro-batch's changed ids are upserted into the
 current table (or deleted from it) and recorded with their lsn in a deleted-keys table, so a
 replayed older event can neither revive nor overwrite a row.
 """
@@ -17,9 +17,10 @@ from streamfold.streaming.common import (
     latest_version,
     read_version,
     record_stream,
+    run_until_caught_up,
     write_version,
 )
-from streamfold.streaming.progress import VersionedTable
+from streamfold.streaming.progress import LastChanges, VersionedTable
 
 
 def _schema(columns) -> str:
@@ -51,12 +52,14 @@ class UpsertTable:
         changed.unpersist()
 
 
-def _fold(stream: DataFrame, topic: str, columns) -> DataFrame:
-    events = cdc.change_events(stream, dedupe=False)
-    changes = cdc.decode_changes(events, topic, columns)
+def _last_changes(root: str, topic: str, columns, publish) -> LastChanges:
     names = [n for n, _, _ in columns if n != "id"]
-    return changes.groupBy("id").agg(
-        F.max_by(F.struct("op", "lsn", *names), F.struct("lsn", "timestamp", "offset")).alias("last"))
+
+    def changes(records: DataFrame) -> DataFrame:
+        decoded = cdc.decode_changes(cdc.change_events(records, dedupe=False), topic, columns)
+        return decoded.select("id", F.struct("op", "lsn", *names).alias("last"), F.struct("lsn", "timestamp", "offset").alias("at"))
+
+    return LastChanges(root, ["id"], changes, publish)
 
 
 def run_apply(spark: SparkSession, source: str, root: str, restarts: int = 1,
@@ -66,13 +69,11 @@ def run_apply(spark: SparkSession, source: str, root: str, restarts: int = 1,
         cdc.USERS_TOPIC: (UpsertTable(f"{root}/users", cdc.USERS_COLUMNS), cdc.USERS_COLUMNS),
         cdc.ORDERS_TOPIC: (UpsertTable(f"{root}/orders", cdc.ORDERS_COLUMNS), cdc.ORDERS_COLUMNS),
     }
+    folds = {t: _last_changes(f"{h.table}-changes", t, columns, h) for t, (h, columns) in targets.items()}
     for _ in range(1 + restarts):
-        for topic, (handler, columns) in targets.items():
+        for topic, (handler, _) in targets.items():
             stream = record_stream(spark, source, max_files_per_trigger).where(F.col("topic") == topic)
-            q = (_fold(stream, topic, columns).writeStream.outputMode("update").foreachBatch(handler)
-                 .option("checkpointLocation", f"{handler.table}-checkpoint")
-                 .trigger(availableNow=True).start())
-            q.awaitTermination()
+            run_until_caught_up(stream, folds[topic], f"{handler.table}-checkpoint")
     return {t: h for t, (h, _) in targets.items()}
 
 
@@ -112,10 +113,10 @@ class ProductTotals:
 
 def run_product_totals(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int | None = None) -> ProductTotals:
     totals = ProductTotals(root)
+    fold = _last_changes(f"{root}/changes", cdc.ORDERS_TOPIC, cdc.ORDERS_COLUMNS, totals)
     for _ in range(1 + restarts):
         stream = record_stream(spark, source, max_files_per_trigger).where(F.col("topic") == cdc.ORDERS_TOPIC)
-        query = _fold(stream, cdc.ORDERS_TOPIC, cdc.ORDERS_COLUMNS).writeStream.outputMode("update").foreachBatch(totals)
-        query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+        run_until_caught_up(stream, fold, f"{root}/checkpoint")
     return totals
 
 
