@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import lru_cache
 
 import numpy as np
@@ -131,19 +131,20 @@ class PairIndexEncoder:
         parts = enumerate(self.split.split(text))
         return [x for k, part in parts for x in ([part] if k % 2 else self.words.findall(part))]
 
-    def learn(self, needed: set[str]) -> None:
+    def learn(self, needed: Set[str]) -> None:
         """Encode all words that are not known yet, together."""
-        missing = needed.difference(self.known)
+        missing = needed - self.known.keys()
         if len(self.known) + len(missing) > CACHED_WORDS:
             self.known = {s: np.int32(i).tobytes() for s, i in self.special.items()}
-            missing = needed.difference(self.known)
+            missing = needed - self.known.keys()
         words = list(missing)
         self.known.update(zip(words, self.merge_words(words)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit numbers."""
-        words = [self.split_words(text) for text in texts]
-        self.learn(set().union(*words))
+        kept: dict[str, str] = {}  # one object for each distinct word, however often it stands there
+        words = [[kept.setdefault(word, word) for word in self.split_words(text)] for text in texts]
+        self.learn(kept.keys())
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -178,17 +179,17 @@ def encode(texts: str, tokenizer: Broadcast[str]) -> Column:
     """
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def ids(column: pa.Array) -> pa.Array:
-        return encoded(column, _encoder(tokenizer.value))
+    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _encoder(tokenizer.value)
+        for texts in cut(columns, BATCH_BYTES):
+            yield encoded(texts, coder)
 
     return ids(F.col(texts))
 
 
-def encoded(column: pa.Array, coder: PairIndexEncoder) -> pa.ListArray:
-    """Ids of a text column, a few megabytes of text at a time."""
-    packed: list[bytes] = []
-    for block in cut(column.fill_null(""), BATCH_BYTES):
-        packed += coder.encode(block.to_pylist())
+def encoded(texts: pa.Array, coder: PairIndexEncoder) -> pa.ListArray:
+    """Ids of some texts."""
+    packed = coder.encode(texts.to_pylist())
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -197,10 +198,11 @@ def round_trip(texts: str, tokenizer: Broadcast[str]) -> Column:
     """Token ids of a text column and the text they decode to, as ``struct<ids, decoded>`` from one pass."""
 
     @F.arrow_udf(StructType().add("ids", ArrayType(IntegerType())).add("decoded", StringType()))
-    def both(column: pa.Array) -> pa.Array:
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _encoder(tokenizer.value)
-        ids = encoded(column, coder)
-        return pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
+        for texts in cut(columns, BATCH_BYTES):
+            ids = encoded(texts, coder)
+            yield pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
 
     return both(F.col(texts))
 
@@ -215,15 +217,20 @@ def decode(ids: str, tokenizer: Broadcast[str]) -> Column:
     return text(F.col(ids))
 
 
-def cut(column: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Slices of a text column of about ``size`` bytes, one text at least."""
-    ends = pc.cumulative_sum(pc.binary_length(column).cast(pa.int64())).to_numpy()
-    row = 0
-    while row < len(column):
-        begin = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, begin + size, "right")))
-        yield column.slice(row, stop - row)
-        row = stop
+def cut(columns: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+    """Slices of text columns of about ``size`` bytes, one text at least; null texts are empty.
+
+    A worker returns each slice before it works on the next, so it holds the results of one only.
+    """
+    for column in columns:
+        column = column.fill_null("")
+        ends = pc.cumulative_sum(pc.binary_length(column).cast(pa.int64())).to_numpy()
+        row = 0
+        while row < len(column):
+            begin = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, begin + size, "right")))
+            yield column.slice(row, stop - row)
+            row = stop
 
 
 def token_digests(docs: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
