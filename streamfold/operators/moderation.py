@@ -111,27 +111,31 @@ def _arrival_type(df: DataFrame) -> str:
 # Dictionaries of up to this many intervals are applied as a literal lookup inside each row,
 # with no explode, join or regrouping of messages.
 INLINE_INTERVAL_ROWS = 5_000
+# Slots the intervals are dealt into by their key's hash, so that a token is compared with one or two.
+LOOKUP_SLOTS = 4_096
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(LOOKUP_SLOTS)).cast("int")
 
 
 def _inline_dictionary(intervals: DataFrame, max_rows: int):
-    """The intervals as a literal map key -> [(lo, hi)], or None when there are too many.
+    """The intervals as a literal array of slots, or None when there are too many.
 
-    The map is handed over as one JSON text, which Spark reads once while it plans. Built from a literal
+    The array is handed over as one JSON text, which Spark reads once while it plans. Built from a literal
     for every field, it would make a plan of tens of thousands of expressions.
     """
     moment = lambda end: F.when(F.col(end).isNotNull(), F.struct(
         F.unix_micros(f"{end}.arrival").alias("micros"), f"{end}.topic", f"{end}.partition", f"{end}.offset")).alias(end)
-    rows = intervals.select("word_key", moment("lo"), moment("hi")).limit(max_rows + 1).collect()
+    rows = intervals.select(_slot(F.col("word_key")).alias("slot"), "word_key", moment("lo"), moment("hi")).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
-    by_key: dict[str, list] = {}
+    slots: list[list] = [[] for _ in range(LOOKUP_SLOTS)]
     for r in rows:
-        by_key.setdefault(r["word_key"], []).append({end: r[end] and r[end].asDict() for end in ("lo", "hi")})
+        slots[r["slot"]].append({"key": r["word_key"]} | {end: r[end] and r[end].asDict() for end in ("lo", "hi")})
     moment_type = "struct<micros:bigint,topic:string,partition:int,offset:bigint>"
-    entries = F.from_json(
-        F.lit(json.dumps([{"key": key, "value": found} for key, found in by_key.items()])),
-        f"array<struct<key:string,value:array<struct<lo:{moment_type},hi:{moment_type}>>>>", {"mode": "FAILFAST"})
-    return F.map_from_entries(entries)
+    return F.from_json(
+        F.lit(json.dumps(slots)), f"array<array<struct<key:string,lo:{moment_type},hi:{moment_type}>>>", {"mode": "FAILFAST"})
 
 
 def _censor_inline(messages: DataFrame, lookup, content_col: str, active=None) -> DataFrame:
@@ -139,18 +143,13 @@ def _censor_inline(messages: DataFrame, lookup, content_col: str, active=None) -
     at = F.struct(F.unix_micros("arrival").alias("micros"), "topic", "partition", "offset")
 
     def hit(k):
-        in_force = lambda iv: (iv["lo"].isNull() | (iv["lo"] < at)) & (iv["hi"].isNull() | (at < iv["hi"]))
-        return F.exists(F.coalesce(F.try_element_at(lookup, k), F.array()), in_force)
+        in_force = lambda iv: (iv["key"] == k) & (iv["lo"].isNull() | (iv["lo"] < at)) & (iv["hi"].isNull() | (at < iv["hi"]))
+        return F.exists(F.get(lookup, _slot(k)), in_force)
 
     keys = F.transform(tokens(F.col(content_col)), token_key)
     if active is not None:
         keys = F.when(active, keys).otherwise(F.array().cast("array<string>"))
-    staged = messages.withColumn("_keys", keys)
-    # Messages sharing no key with the dictionary skip the per-token interval test.
-    candidates = F.arrays_overlap(F.col("_keys"), F.map_keys(lookup))
-    no_hits = F.transform(F.col("_keys"), lambda k: F.lit(False))
-    staged = staged.withColumn(
-        "_hits", F.when(candidates, F.transform(F.col("_keys"), hit)).otherwise(no_hits))
+    staged = messages.withColumn("_keys", keys).withColumn("_hits", F.transform(F.col("_keys"), hit))
     masked_keys = F.filter(F.zip_with(F.col("_keys"), F.col("_hits"), lambda k, h: F.when(h, k)),
                            lambda k: k.isNotNull())
     n_masked = F.size(F.filter(F.col("_hits"), lambda h: h))

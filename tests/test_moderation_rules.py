@@ -186,3 +186,10 @@ def test_the_plan_does_not_grow_with_the_dictionary(spark):
         return masked._jdf.queryExecution().analyzed().toString().count("struct(")
 
     assert expressions(40) == expressions(4)
+
+
+def test_words_that_share_a_slot_of_the_lookup_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(moderation, "LOOKUP_SLOTS", 1)
+    out = _moderate(spark, GARDEN)
+    assert out["swap-open"].content_after == "Tomas ignores me, want my tomatoes? ******* slugs!"
+    assert out["late"].content_after == "So ******** after all, blasted weather"
