@@ -141,8 +141,7 @@ class BatchConsumer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
         before, progress = self.positions.read(spark, batch_id - 1), self.progress.read(spark, batch_id - 1)
-        records = new_records(batch, before).persist()
-        checked = decode.log_records_checked(records).select(*schema_columns(CHECKED_SCHEMA))
+        checked = decode.log_records_checked(new_records(batch, before)).select(*schema_columns(CHECKED_SCHEMA))
         rows = self.waiting.read(spark, batch_id - 1).unionByName(checked).persist()
         groups = self.cut(rows, progress).where("complete").persist()
         now = groups.groupBy("partition").agg((F.max("batch_no") + 1).alias("batches"), F.max("commit_offset").alias("committed"))
@@ -153,8 +152,8 @@ class BatchConsumer:
         write_batch(placed.where(processed & F.col("_valid")).select(*schema_columns(LOG_SCHEMA)), self.messages, batch_id)
         self.groups.append(groups, batch_id)
         self.waiting.write(placed.where(~processed).select(*schema_columns(CHECKED_SCHEMA)), batch_id)
-        self.positions.write(advanced(before, records), batch_id)
-        for held in (groups, rows, records):
+        self.positions.write(advanced(before, rows.withColumnRenamed("arrival", "timestamp")), batch_id)
+        for held in (groups, rows):
             held.unpersist()
 
     def cut(self, rows: DataFrame, progress: DataFrame) -> DataFrame:

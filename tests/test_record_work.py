@@ -22,3 +22,8 @@ def optimized(df):
 def test_field_names_are_folded_once_for_all_fields(spark):
     plan = optimized(decode.chat_messages(frame(spark, [message(1, "m1", "ann", "bob", "hi")]), dedupe=False))
     assert plan.count("map_keys(") == 1
+
+
+def test_log_times_are_matched_once(spark):
+    plan = optimized(decode.log_records_checked(frame(spark, [record("service-log", "k", "{}", 1)]), dedupe=False))
+    assert plan.count("RLIKE(") == 1
