@@ -39,11 +39,12 @@ class LogIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prepare(batch.sparkSession)
-        recs = batch.persist()
-        write_batch(decode.log_messages(recs).select(*schema_columns(LOG_SCHEMA)),
-                    self.typed, batch_id)
-        write_batch(decode.malformed_log_records(recs).drop("topic"), self.rejects, batch_id)
-        recs.unpersist()
+        # Decoded once for both tables; only rejects keep their raw value.
+        checked = decode.log_records_checked(batch)
+        checked = checked.withColumn("raw_value", F.when(~F.col("_valid"), F.col("raw_value"))).persist()
+        write_batch(decode.accepted_log_messages(checked).select(*schema_columns(LOG_SCHEMA)), self.typed, batch_id)
+        write_batch(decode.rejected_log_records(checked).drop("topic"), self.rejects, batch_id)
+        checked.unpersist()
 
 
 def run_log_ingest(spark: SparkSession, source: str, root: str, restarts: int = 1,

@@ -27,3 +27,13 @@ def test_field_names_are_folded_once_for_all_fields(spark):
 def test_log_times_are_matched_once(spark):
     plan = optimized(decode.log_records_checked(frame(spark, [record("service-log", "k", "{}", 1)]), dedupe=False))
     assert plan.count("RLIKE(") == 1
+
+
+def test_log_ingest_decodes_once_for_both_tables(spark, tmp_path, monkeypatch):
+    calls, checked = [], decode.log_records_checked
+    monkeypatch.setattr(decode, "log_records_checked", lambda *a, **k: calls.append(1) or checked(*a, **k))
+    source = log_file(spark, f"{tmp_path}/in")
+    ingest = logs.run_log_ingest(spark, source, f"{tmp_path}/out", restarts=0)
+    assert len(calls) == 1
+    assert spark.read.parquet(ingest.typed).count() == 180
+    assert {row.raw_value for row in spark.read.parquet(ingest.rejects).collect()} == {"{"}
