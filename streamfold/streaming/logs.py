@@ -9,7 +9,7 @@ from streamfold.operators import decode
 from streamfold.operators.logs import consume_batches
 from streamfold.plans.chat import partition_scan
 from streamfold.session import prepare, scratch_dir
-from streamfold.sources.records import distinct_records, of_topics, text_view
+from streamfold.sources.records import COORDS, distinct_records, of_topics, text_view
 from streamfold.streaming.common import (
     latest_version,
     read_batches,
@@ -91,15 +91,16 @@ class FanOutSubscriber:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
         before = self.positions.read(spark, batch_id - 1)
-        records = new_records(batch, before).persist()
-        checked = decode.log_records_checked(records, dedupe=False).select(
-            "topic", "partition", "offset", "_valid").distinct()
+        # Dealt out by coordinates first: a few large files would otherwise be decoded in as few tasks.
+        records = new_records(batch, before).repartition(*COORDS)
+        checked = decode.log_records_checked(records, dedupe=False).groupBy(*COORDS, "_valid").agg(
+            F.max("arrival").alias("timestamp")).persist()
         stats = checked.groupBy("partition").agg(
             F.count("*").alias("n_records"), F.count_if("_valid").alias("n_valid"),
             F.max("offset").alias("max_offset"))
         write_batch(stats, self.out, batch_id)
-        self.positions.write(advanced(before, records), batch_id)
-        records.unpersist()
+        self.positions.write(advanced(before, checked), batch_id)
+        checked.unpersist()
 
 
 def fan_out(spark: SparkSession, tables_dir: str, subscribers=("audit", "archive")) -> DataFrame:

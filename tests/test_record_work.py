@@ -37,3 +37,13 @@ def test_log_ingest_decodes_once_for_both_tables(spark, tmp_path, monkeypatch):
     assert len(calls) == 1
     assert spark.read.parquet(ingest.typed).count() == 180
     assert {row.raw_value for row in spark.read.parquet(ingest.rejects).collect()} == {"{"}
+
+
+def test_a_subscriber_spreads_one_file_before_decoding(spark, tmp_path, monkeypatch):
+    plans, checked = [], decode.log_records_checked
+    monkeypatch.setattr(decode, "log_records_checked", lambda df, **k: plans.append(optimized(df)) or checked(df, **k))
+    reader = logs.FanOutSubscriber(str(tmp_path), "audit")
+    reader(spark.read.parquet(log_file(spark, f"{tmp_path}/in")), 0)
+    assert "RepartitionByExpression" in plans[0]
+    found = logs.subscriber_reads(spark, reader).first()
+    assert (found.n_records, found.n_valid) == (200, 180)
