@@ -81,11 +81,11 @@ class TopicMirror:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = prepare(batch.sparkSession)
         before = self.positions.read(spark, batch_id - 1)
-        records = distinct_records(new_records(batch, before)).persist()
-        named = records.select("topic", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value")
+        records = new_records(batch, before)
+        named = distinct_records(records).select("topic", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value")
         publish(self.log, named, batch_id)
+        # Reads the coordinates alone once more, which costs less than holding all payloads.
         self.positions.write(advanced(before, records), batch_id)
-        records.unpersist()
 
 
 def run_mirror(spark: SparkSession, source: str, root: str, restarts: int = 1, max_files_per_trigger: int | None = None) -> TopicMirror:

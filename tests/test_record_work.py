@@ -47,3 +47,17 @@ def test_a_subscriber_spreads_one_file_before_decoding(spark, tmp_path, monkeypa
     assert "RepartitionByExpression" in plans[0]
     found = logs.subscriber_reads(spark, reader).first()
     assert (found.n_records, found.n_valid) == (200, 180)
+
+
+def test_the_mirror_does_not_hold_payloads(spark, tmp_path, monkeypatch):
+    plans, publish = [], sinks.publish
+
+    def watched(log, records, number):
+        plans.append(records._jdf.queryExecution().withCachedData().toString())
+        publish(log, records, number)
+
+    monkeypatch.setattr(sinks, "publish", watched)
+    mirror = sinks.TopicMirror(str(tmp_path))
+    mirror(spark.read.parquet(log_file(spark, f"{tmp_path}/in")), 0)
+    assert "InMemoryRelation" not in plans[0]
+    assert mirror.log.read(spark, sinks.MIRROR_SCHEMA).count() == 200
