@@ -30,7 +30,7 @@ WORD_PATTERN = (
 )
 SHIFT = 24  # a pair of ids as one number
 CACHED_WORDS = 300_000  # encoded words a worker keeps between batches
-BATCH_BYTES = 4 << 20  # bytes of text a worker encodes at a time, unless one text is longer
+BATCH_BYTES = 2 << 20  # bytes of text a worker encodes at a time, unless one text is longer
 
 
 def byte_letters() -> list[str]:

@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfold.llm.lookup import in_set, texts_of
+from streamfold.llm.lookup import BITS, bitmap, is_set, texts_of
 from streamfold.llm.words import hash_words, shingles, text_blocks
 
 SEED = 2  # words in a seed
@@ -23,8 +24,11 @@ LEAST = 0.5  # share of an item's words that a passage must repeat, less its cha
 LEAST_WORDS = 3  # and so many words at least
 
 
-def seeds(rows: DataFrame, key: str) -> DataFrame:
-    """(key, seed, at): every run of words of every text, with the place of its first word."""
+def seeds(rows: DataFrame, key: str, wanted: Broadcast[np.ndarray] | None = None) -> DataFrame:
+    """(key, seed, at): every run of words of every text, with the place of its first word.
+
+    With a bitmap of wanted seeds the others stay out, but for a few.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,6 +40,8 @@ def seeds(rows: DataFrame, key: str) -> DataFrame:
                 found = shingles(words, SEED)
                 owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
                 inside = owner[: len(found)] == owner[len(owner) - len(found) :]
+                if wanted:
+                    inside &= is_set(wanted.value, (found % np.uint64(BITS)).astype(np.int64))
                 at = np.arange(len(found)) - begins[owner[: len(found)]]
                 yield pa.RecordBatch.from_pydict({
                     key: keys[row + owner[: len(found)][inside]], "seed": found[inside].view(np.int64), "at": at[inside]})
@@ -43,6 +49,15 @@ def seeds(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} is not null").select(F.col(key).cast("long"), "text").mapInArrow(cut, f"{key} long, seed long, at long")
 
 
+def shared_seeds(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The seeds of documents that are among some known ones, and few others.
+
+    The worker that cuts a text also drops what is not known: a second Python step in the same
+    task would start a second worker, which keeps its memory.
+    """
+    return seeds(docs, "doc_id", bitmap(known, F.pmod("seed", F.lit(BITS))))
+
+
 def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     """Best local alignment of words b within a: (score, first word, end). Match 1, change or gap -1."""
     best, end = 0, 0
@@ -76,7 +91,7 @@ def find_passages(docs: DataFrame, items: DataFrame, least: float = LEAST) -> Da
     of the item's most frequent pairs as are left over stay out of the search.
     """
     known = seeds(items, "item_id").checkpoint()
-    hits = seeds(docs, "doc_id").where(in_set(docs.sparkSession, known.select("seed"), F.col("seed"))).checkpoint()
+    hits = shared_seeds(docs, known).checkpoint()
     length = F.col("length")
     need = F.greatest(F.ceil(length * least - 1e-9), F.lit(LEAST_WORDS)).cast("long")
     sizes = known.groupBy("item_id").agg((F.max("at") + SEED).alias("length")).withColumn("need", need)

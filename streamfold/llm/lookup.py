@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.session import scratch_dir
@@ -19,25 +20,34 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_set(spark: SparkSession, values: DataFrame, column: Column) -> Column:
+def bitmap(values: DataFrame, bit: Column) -> Broadcast[np.ndarray]:
+    """Send a bitmap of one megabyte to every executor, with the bits set that some rows name (0 to BITS - 1)."""
+    taken = values.select(bit.alias("bit")).distinct().toPandas().bit.to_numpy(np.int64)
+    bits = np.zeros(BITS, bool)
+    bits[taken] = True
+    return values.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+
+def is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each of some bits of a bitmap is set."""
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def in_set(values: DataFrame, column: Column) -> Column:
     """Whether a whole-number column may hold one of some values: true for all of them, and for few others.
 
-    The values (first column) become a bitmap of one megabyte, however many there are.
+    The values (first column) become a bitmap, however many there are.
     """
     bit = lambda x: F.pmod(F.xxhash64(x.cast("long")), F.lit(BITS))
-    taken = values.select(bit(F.col(values.columns[0])).alias("bit")).distinct().toPandas().bit.to_numpy(np.int64)
-    bits = np.zeros(BITS, bool)
-    bits[taken] = True
-    sent = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
+    sent = bitmap(values, bit(F.col(values.columns[0])))
 
     @F.arrow_udf("boolean")
     def found(bit: pa.Array) -> pa.Array:
-        at = bit.to_numpy(zero_copy_only=False)
-        return pa.array((np.frombuffer(sent.value, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+        return pa.array(is_set(sent.value, bit.to_numpy(zero_copy_only=False)))
 
     return found(bit(column))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, text) of the documents with some ids, and of few others; join to be exact."""
-    return docs.select("doc_id", "text").where(in_set(docs.sparkSession, ids, F.col("doc_id")))
+    return docs.select("doc_id", "text").where(in_set(ids, F.col("doc_id")))

@@ -1,7 +1,7 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in NumPy arrays.
 
 A word is a run of characters other than the six ASCII white-space characters; A-Z count as
-a-z. Texts are taken from an Arrow column in blocks of a few megabytes, so memory follows the
+a-z. Texts are taken from an Arrow column in blocks of half a megabyte, so memory follows the
 block and the longest single text, not the batch.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19  # hashing takes some thirty times as much memory
 BLOCK_TEXTS = 2048
 
 LOWER = np.arange(256, dtype=np.uint8)
